@@ -10,8 +10,12 @@ from cinestat.operators.aggregates import best_per_group
 from cinestat.operators.joins import broadcast_if_small
 from cinestat.plans.common import distinct_tags, one_row_per_movie, tables, tagged_with
 
-BY_POPULARITY = [F.desc("movie_popularity"), F.asc("movie_id")]
-OUTPUT = [F.col("movie_release").alias("release_year"), "movie_id", "movie_name"]
+def _by_popularity():
+    return [F.desc("movie_popularity"), F.asc("movie_id")]
+
+
+def _output():
+    return [F.col("movie_release").alias("release_year"), "movie_id", "movie_name"]
 
 
 def most_popular(movies: DataFrame, genres: DataFrame, after: int = 1995, genre: str = "Comedy") -> DataFrame:
@@ -24,8 +28,8 @@ def most_popular(movies: DataFrame, genres: DataFrame, after: int = 1995, genre:
         & known("production_cost", "movie_revenue", "movie_popularity")
     )
     candidates = tagged_with(candidates, genres, genre, exact=True)
-    best = best_per_group(candidates, ["movie_release"], BY_POPULARITY)
-    return best.select(*OUTPUT).orderBy("release_year")
+    best = best_per_group(candidates, ["movie_release"], _by_popularity())
+    return best.select(*_output()).orderBy("release_year")
 
 
 def most_popular_ties(movies: DataFrame, genres: DataFrame, after: int = 1995, genre: str = "Comedy") -> DataFrame:
@@ -42,7 +46,7 @@ def most_popular_ties(movies: DataFrame, genres: DataFrame, after: int = 1995, g
     candidates = tagged_with(candidates, genres, genre, exact=False)
     by_year = Window.partitionBy("movie_release").orderBy(F.desc("movie_popularity"))
     top = candidates.withColumn("_rank", F.rank().over(by_year)).where(F.col("_rank") == 1)
-    return top.select(*OUTPUT).orderBy("release_year", "movie_id")
+    return top.select(*_output()).orderBy("release_year", "movie_id")
 
 
 def popularity_join_back(movies: DataFrame, genres: DataFrame, after: int = 1995, genre: str = "Comedy") -> DataFrame:
@@ -132,7 +136,7 @@ def most_popular_per_genre_year(spark: SparkSession, data_dir: str) -> DataFrame
     )
     kept = kept.where(known("movie_release", "production_cost", "movie_revenue", "movie_popularity"))
     tagged = kept.join(distinct_tags(genres), "movie_id")
-    best = best_per_group(tagged, ["movie_release", "movie_genre"], BY_POPULARITY)
+    best = best_per_group(tagged, ["movie_release", "movie_genre"], _by_popularity())
     return best.select(
         F.col("movie_release").alias("release_year"),
         "movie_genre",

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from cinestat.functions.cleaning import known
 from cinestat.plans.common import one_row_per_movie, tables
 
-PROFIT = (F.col("movie_revenue") - F.col("production_cost")).alias("profit")
+def _profit():
+    return (F.col("movie_revenue") - F.col("production_cost")).alias("profit")
 
 
 def profit_rows(movies: DataFrame, after: int = 1995) -> DataFrame:
     """(release_year, profit) for every movies row released after ``after`` with known money."""
     kept = movies.where((F.col("movie_release") > after) & known("production_cost", "movie_revenue"))
-    return kept.select(F.col("movie_release").alias("release_year"), PROFIT)
+    return kept.select(F.col("movie_release").alias("release_year"), _profit())
 
 
 def profit_per_movie(movies: DataFrame, after: int = 1995) -> DataFrame:
@@ -66,7 +67,7 @@ def known_money_movies(movies: DataFrame, *extra: str) -> DataFrame:
     """One row per movie with known year, cost and revenue, plus its profit."""
     kept = one_row_per_movie(movies, "movie_release", "production_cost", "movie_revenue", *extra)
     kept = kept.where(known("movie_release", "production_cost", "movie_revenue"))
-    return kept.withColumn("profit", PROFIT)
+    return kept.withColumn("profit", _profit())
 
 
 def yearly_profit_summary(spark: SparkSession, data_dir: str) -> DataFrame:

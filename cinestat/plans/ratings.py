@@ -21,7 +21,8 @@ from cinestat.sources.sinks import write_new_parquet
 # A title shared by many catalogue entries (remakes), used as the default title parameter.
 DEFAULT_TITLE = "Même titre"
 
-RATED = F.col("rating").isNotNull()
+def _rated():
+    return F.col("rating").isNotNull()
 
 
 def _count_and_mean(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,7 +43,7 @@ def rating_stats_for_title(movies: DataFrame, ratings: DataFrame, title: str) ->
     where they lie and only partial aggregates are shuffled.
     """
     ids, _ = broadcast_if_small(title_ids(movies, title))
-    rated = ratings.where(RATED).join(ids, "movie_id", "left_semi")
+    rated = ratings.where(_rated()).join(ids, "movie_id", "left_semi")
     return _count_and_mean(rated, ["movie_id"])
 
 
@@ -82,7 +83,7 @@ def rating_stats_single(movies: DataFrame, ratings: DataFrame, title: str) -> Da
     only one partial aggregate per task moves.
     """
     top_id = movies.where(F.col("movie_name") == title).agg(F.max("movie_id")).scalar()
-    rated = ratings.where(RATED & (F.col("movie_id") == top_id))
+    rated = ratings.where(_rated() & (F.col("movie_id") == top_id))
     return _count_and_mean(rated, ["movie_id"])
 
 
@@ -153,7 +154,7 @@ HAVING count(rating) > 0
 def rating_distribution_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows gave each rating value to each movie (NULL ratings ignored)."""
     (ratings,) = tables(spark, data_dir, "ratings")
-    return ratings.where(RATED).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("rating_rows"))
+    return ratings.where(_rated()).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("rating_rows"))
 
 
 RATING_DISTRIBUTION_PER_MOVIE_SQL = """
@@ -183,7 +184,7 @@ LIMIT 20
 def top_rated_movies(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 50) -> DataFrame:
     """The ``k`` catalogue movies with the best mean rating among those with ``min_count`` ratings."""
     movies, ratings = tables(spark, data_dir, "movies", "ratings")
-    stats = _count_and_mean(ratings.where(RATED), ["movie_id"])
+    stats = _count_and_mean(ratings.where(_rated()), ["movie_id"])
     catalogue = movies.select("movie_id").distinct()
     eligible = stats.where(F.col("rating_count") >= min_count).join(catalogue, "movie_id", "left_semi")
     order = [F.desc("avg_rating"), F.desc("rating_count"), F.asc("movie_id")]

@@ -14,7 +14,8 @@ from cinestat.plans.common import distinct_tags, one_row_per_movie, tables, tagg
 from cinestat.session import new_output_dir
 from cinestat.sources.sinks import write_single_csv
 
-BY_REVENUE = [F.desc("movie_revenue"), F.asc("movie_id")]
+def _by_revenue():
+    return [F.desc("movie_revenue"), F.asc("movie_id")]
 
 
 def top_revenue(movies: DataFrame, genres: DataFrame, year: int = 1995, genre: str = "Animation") -> DataFrame:
@@ -26,14 +27,14 @@ def top_revenue(movies: DataFrame, genres: DataFrame, year: int = 1995, genre: s
         (F.col("movie_release") == year) & known("production_cost", "movie_revenue")
     )
     candidates = tagged_with(candidates, genres, genre, exact=True)
-    return top_one(candidates, BY_REVENUE).select("movie_id", "movie_name")
+    return top_one(candidates, _by_revenue()).select("movie_id", "movie_name")
 
 
 def top_revenue_like(movies: DataFrame, genres: DataFrame, year: int = 1995, genre: str = "Animation") -> DataFrame:
     """The year's highest earner whose tag contains ``genre`` (case-sensitive); cost unchecked."""
     candidates = movies.where((F.col("movie_release") == year) & known("movie_revenue"))
     candidates = tagged_with(candidates, genres, genre, exact=False)
-    return top_one(candidates, BY_REVENUE).select("movie_id", "movie_name")
+    return top_one(candidates, _by_revenue()).select("movie_id", "movie_name")
 
 
 def largest_id_string(movies: DataFrame, genres: DataFrame, year: int = 1995, genre: str = "Animation") -> DataFrame:
@@ -167,7 +168,7 @@ def top_earner_per_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = one_row_per_movie(movies, "movie_name", "movie_release", "production_cost", "movie_revenue")
     kept = kept.where(known("movie_release", "production_cost", "movie_revenue"))
     tagged = kept.join(distinct_tags(genres), "movie_id")
-    best = best_per_group(tagged, ["movie_release", "movie_genre"], BY_REVENUE)
+    best = best_per_group(tagged, ["movie_release", "movie_genre"], _by_revenue())
     return best.select(
         F.col("movie_release").alias("release_year"),
         "movie_genre",
