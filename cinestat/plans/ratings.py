@@ -364,13 +364,30 @@ GROUP BY movie_id
 """
 
 
-def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per movie with a HyperLogLog++ sketch (relative sd ``rsd``).
-
-    Sketches merge across tasks, so the hot movie's raters are never gathered in one place.
+def approx_distinct_raters_per_movie(
+    spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Estimated distinct raters per movie: a HyperLogLog++ sketch, exact for small movies.
+
+    Sketches (relative sd ``rsd``) merge across tasks, so a hot movie's raters are never gathered
+    in one place. Spark's sketch has no sparse mode, so for a few dozen raters a single hash
+    collision is already a large relative error; movies whose estimate is under ``exact_below``
+    are therefore counted exactly from their distinct (movie, user) pairs, a shuffle bounded by
+    ``exact_below`` rows per such movie.
     """
     (ratings,) = tables(spark, data_dir, "ratings")
-    return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx_raters"))
+    estimates = ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    small, _ = broadcast_if_small(estimates.where(F.col("estimate") < exact_below).select("movie_id"))
+    exact = (
+        ratings.join(small, "movie_id", "left_semi")
+        .select("movie_id", "user_id")
+        .distinct()
+        .groupBy("movie_id")
+        .agg(F.count("user_id").alias("exact"))
+    )
+    return estimates.join(exact, "movie_id", "left").select(
+        "movie_id", F.coalesce("exact", "estimate").alias("approx_raters")
+    )
 
 
 def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
