@@ -21,8 +21,12 @@ def _col(c: str | Column) -> Column:
 
 
 def known(*cols: str | Column) -> Column:
-    """True when every column is non-NULL and non-zero (never NULL itself)."""
-    checks = [F.coalesce(_col(c) != 0, F.lit(False)) for c in cols]
+    """True when every column is non-NULL and non-zero (never NULL itself).
+
+    Written as plain comparisons so that, used as a filter, it reaches the Parquet scan as
+    ``IsNotNull`` and ``Not(EqualTo(..., 0))`` pushed filters.
+    """
+    checks = [_col(c).isNotNull() & (_col(c) != 0) for c in cols]
     return reduce(lambda a, b: a & b, checks)
 
 

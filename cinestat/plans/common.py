@@ -32,7 +32,8 @@ def distinct_tags(genres: DataFrame) -> DataFrame:
 def one_row_per_movie(movies: DataFrame, *columns: str) -> DataFrame:
     """``movie_id`` and ``columns`` once per movie.
 
-    Rows sharing a movie_id are copies, so the distinct projection has one row per id; keeping
-    only the needed columns makes the de-duplicating shuffle narrow.
+    Rows sharing a movie_id are copies, so the distinct projection has one row per id. The
+    shuffle is keyed on movie_id alone: it satisfies the de-duplication and is reused by a
+    following shuffled join on movie_id, and only the needed columns travel.
     """
-    return movies.select("movie_id", *columns).distinct()
+    return movies.select("movie_id", *columns).repartition("movie_id").distinct()

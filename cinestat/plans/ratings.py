@@ -189,14 +189,11 @@ def top_rated_movies(spark: SparkSession, data_dir: str, k: int = 10, min_count:
     eligible = stats.where(F.col("rating_count") >= min_count).join(catalogue, "movie_id", "left_semi")
     order = [F.desc("avg_rating"), F.desc("rating_count"), F.asc("movie_id")]
     top = ranked_top(eligible, order, k)
-    # The top-k side holds at most k rows, so shipping it to the catalogue scan is bounded.
+    # The top-k side holds at most k rows, so shipping it to the catalogue scan is bounded;
+    # names are looked up for those rows only and their copies collapsed afterwards.
     top = F.broadcast(top) if k <= BROADCAST_ROW_LIMIT else top
-    names = movies.select("movie_id", "movie_name").distinct()
-    return (
-        names.join(top, "movie_id")
-        .select("rank", "movie_id", "movie_name", "rating_count", "avg_rating")
-        .orderBy("rank")
-    )
+    named = movies.select("movie_id", "movie_name").join(top, "movie_id").distinct()
+    return named.select("rank", "movie_id", "movie_name", "rating_count", "avg_rating").orderBy("rank")
 
 
 TOP_RATED_MOVIES_SQL = """

@@ -98,3 +98,16 @@ def test_best_per_group_is_limited_before_the_shuffle(spark, small_dir):
 def test_no_python_evaluation(spark, small_dir, query):
     text = plan(query(spark, small_dir))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_placeholder_filters_reach_the_scan(spark, small_dir):
+    text = plan(revenue.q5_avg_revenue(spark, small_dir))
+    assert "Not(EqualTo(movie_release,0))" in text
+    assert "Not(EqualTo(movie_revenue,0))" in text
+
+
+def test_top_rated_names_only_the_top_rows(spark, small_dir):
+    text = plan(ratings.top_rated_movies(spark, small_dir))
+    assert "Exchange hashpartitioning(movie_id" in text  # the per-movie rating counts
+    assert "hashpartitioning(movie_id#" in text
+    assert text.count("BroadcastExchange") >= 1
