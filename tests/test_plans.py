@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -108,6 +109,6 @@ def test_placeholder_filters_reach_the_scan(spark, small_dir):
 
 def test_top_rated_names_only_the_top_rows(spark, small_dir):
     text = plan(ratings.top_rated_movies(spark, small_dir))
-    assert "Exchange hashpartitioning(movie_id" in text  # the per-movie rating counts
-    assert "hashpartitioning(movie_id#" in text
-    assert text.count("BroadcastExchange") >= 1
+    # The catalogue is joined to the broadcast top rows as scanned, never shuffled whole.
+    assert re.search(r"hashpartitioning\(movie_id#\d+L, movie_name", text) is None
+    assert "BroadcastExchange" in text
