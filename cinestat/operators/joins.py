@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinestat.session import materialize
+
 # Largest side, in rows, that is shipped to every task. Rows here are a few columns wide,
 # so this bounds a broadcast to tens of megabytes.
 BROADCAST_ROW_LIMIT = 200_000
@@ -25,9 +27,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """``df`` marked for broadcast when it is provably small, else ``df`` marked for a merge join."""
-    if fits_broadcast(df, max_rows):
-        return F.broadcast(df), True
+    """``df`` marked for broadcast when it is provably small, else ``df`` marked for a merge join.
+
+    At most ``max_rows + 1`` rows are computed and checkpointed once; if that is all of ``df``,
+    the checkpointed rows are what gets broadcast, so a small side derived from large inputs
+    (maxima, id sets) is computed once, not once for the check and again for the join.
+    """
+    head = materialize(df.limit(max_rows + 1))
+    if head.count() <= max_rows:
+        return F.broadcast(head), True
     return df.hint("merge"), False
 
 
