@@ -6,10 +6,11 @@ known (neither NULL nor the placeholder 0).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.functions.cleaning import known
+from cinestat.operators.aggregates import rank_desc_within
 from cinestat.plans.common import one_row_per_movie, tables
 
 def _profit():
@@ -98,16 +99,16 @@ ORDER BY release_year
 
 
 def movie_profit_rank_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie with known money, ranked by profit within its release year (ties share a rank)."""
+    """Every movie with known money, ranked by profit within its release year (ties share a rank).
+
+    The rank is computed without gathering a year's movies in one task, so a year holding a large
+    share of the catalogue is spread over many tasks.
+    """
     (movies,) = tables(spark, data_dir, "movies")
-    kept = known_money_movies(movies)
-    by_profit = Window.partitionBy("movie_release").orderBy(F.desc("profit"))
-    return kept.select(
-        F.col("movie_release").alias("release_year"),
-        "movie_id",
-        "profit",
-        F.rank().over(by_profit).alias("profit_rank"),
+    kept = known_money_movies(movies).select(
+        F.col("movie_release").alias("release_year"), "movie_id", "profit"
     )
+    return rank_desc_within(kept, ["release_year"], "profit", "profit_rank")
 
 
 MOVIE_PROFIT_RANK_IN_YEAR_SQL = """

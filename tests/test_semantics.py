@@ -188,3 +188,20 @@ def test_latest_rating_prefers_time_then_value_with_null_lowest(make):
     )
     rows = ratings.latest_ratings(rating_rows).collect()
     assert_rows_equal(rows, [(1, 1, 4.0, 20), (2, 1, 2.0, 20), (3, 1, None, 5)])
+
+
+def test_bucketed_rank_equals_window_rank(spark, make):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from cinestat.operators.aggregates import rank_desc_within
+
+    rows = []
+    for i in range(600):
+        group = "hot" if i < 400 else f"g{i % 5}" if i < 590 else None
+        value = None if i % 97 == 0 else (7 if i % 3 == 0 else i % 50)  # heavy ties, some NULLs
+        rows.append((i, group, value))
+    df = make(rows, "id int, grp string, v bigint")
+    ours = rank_desc_within(df, ["grp"], "v", "r", buckets=8)
+    window = df.withColumn("r", F.rank().over(Window.partitionBy("grp").orderBy(F.desc("v"))))
+    assert_rows_equal(ours.collect(), window.collect())
