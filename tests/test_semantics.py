@@ -205,3 +205,21 @@ def test_bucketed_rank_equals_window_rank(spark, make):
     ours = rank_desc_within(df, ["grp"], "v", "r", buckets=8)
     window = df.withColumn("r", F.rank().over(Window.partitionBy("grp").orderBy(F.desc("v"))))
     assert_rows_equal(ours.collect(), window.collect())
+
+
+def test_calendar_results_ignore_the_session_time_zone(spark, small_dir):
+    from cinestat.streaming import ratings as streaming
+    from tests.compare import duckdb_rows
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert_rows_equal(
+            ratings.ratings_per_year(spark, small_dir).collect(), duckdb_rows(small_dir, ratings.RATINGS_PER_YEAR_SQL)
+        )
+        assert_rows_equal(
+            streaming.streaming_daily_rating_counts(spark, small_dir).collect(),
+            duckdb_rows(small_dir, streaming.STREAMING_DAILY_RATING_COUNTS_SQL),
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
