@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.operators.joins import BROADCAST_ROW_LIMIT
+from cinestat.operators.aggregates import best_per_group
+from cinestat.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from cinestat.plans.common import distinct_tags, tables
 
 
@@ -105,3 +106,82 @@ FROM g JOIN ratings r ON r.movie_id = g.movie_id
 """
 
 GENRE_RATINGS_LIMITED_JOIN_MERGE_SQL = GENRE_RATINGS_LIMITED_JOIN_SQL
+
+
+def top_rated_per_genre(spark: SparkSession, data_dir: str, min_count: int = 50) -> DataFrame:
+    """For every tag, the catalogue movie with the best mean rating among those with at least
+    ``min_count`` non-NULL ratings (ties: more ratings, then lowest id).
+
+    Per-movie statistics come from one partial aggregation of the ratings; only qualifying movies
+    (far fewer rows) meet the tags, and names are looked up for the winners alone.
+    """
+    movies, ratings, genres = tables(spark, data_dir, "movies", "ratings", "movie_genres")
+    stats = ratings.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(
+        F.count("rating").alias("rating_count"), F.avg("rating").alias("avg_rating")
+    )
+    eligible = stats.where(F.col("rating_count") >= min_count).join(
+        movies.select("movie_id").distinct(), "movie_id", "left_semi"
+    )
+    tagged = eligible.join(distinct_tags(genres), "movie_id")
+    order = [F.desc("avg_rating"), F.desc("rating_count"), F.asc("movie_id")]
+    best = best_per_group(tagged, ["movie_genre"], order)
+    best, _ = broadcast_if_small(best)
+    named = movies.select("movie_id", "movie_name").join(best, "movie_id").distinct()
+    return named.select("movie_genre", "movie_id", "movie_name", "rating_count", "avg_rating")
+
+
+TOP_RATED_PER_GENRE_SQL = """
+WITH s AS (
+  SELECT movie_id, count(rating) AS rating_count, avg(rating) AS avg_rating
+  FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id HAVING count(rating) >= 50
+), t AS (
+  SELECT DISTINCT movie_id, movie_genre FROM movie_genres WHERE movie_genre IS NOT NULL
+), c AS (
+  SELECT t.movie_genre, s.*,
+         row_number() OVER (PARTITION BY t.movie_genre
+                            ORDER BY s.avg_rating DESC, s.rating_count DESC, s.movie_id) AS pos
+  FROM s JOIN t ON t.movie_id = s.movie_id
+  WHERE s.movie_id IN (SELECT movie_id FROM movies)
+)
+SELECT movie_genre, movie_id,
+       (SELECT any_value(movie_name) FROM movies m WHERE m.movie_id = c.movie_id) AS movie_name,
+       rating_count, avg_rating
+FROM c WHERE pos = 1
+"""
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rater, the tag they rated most (non-NULL ratings; ties by tag text), with the
+    count and their mean rating on it.
+
+    Ratings are first reduced per (user, movie), which spreads the heaviest user over many keys;
+    the (user, tag) totals then combine map-side, and the best tag per user is pre-limited per
+    partition before its shuffle.
+    """
+    ratings, genres = tables(spark, data_dir, "ratings", "movie_genres")
+    per_pair = ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
+        F.count("rating").alias("rated"), F.sum("rating").alias("total")
+    )
+    per_tag = (
+        per_pair.join(distinct_tags(genres), "movie_id")
+        .groupBy("user_id", "movie_genre")
+        .agg(F.sum("rated").alias("rating_count"), F.sum("total").alias("total"))
+    )
+    best = best_per_group(per_tag, ["user_id"], [F.desc("rating_count"), F.asc("movie_genre")])
+    return best.select(
+        "user_id", "movie_genre", "rating_count", (F.col("total") / F.col("rating_count")).alias("avg_rating")
+    )
+
+
+USER_GENRE_AFFINITY_SQL = """
+WITH t AS (SELECT DISTINCT movie_id, movie_genre FROM movie_genres WHERE movie_genre IS NOT NULL),
+g AS (
+  SELECT r.user_id, t.movie_genre, count(*) AS rating_count, avg(r.rating) AS avg_rating
+  FROM ratings r JOIN t ON t.movie_id = r.movie_id
+  WHERE r.rating IS NOT NULL
+  GROUP BY r.user_id, t.movie_genre
+)
+SELECT user_id, movie_genre, rating_count, avg_rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rating_count DESC, movie_genre) AS pos FROM g
+) WHERE pos = 1
+"""
