@@ -8,16 +8,20 @@ of the column's type is NULL. Text fields keep their exact text, quotes included
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cinestat.functions.cleaning import is_blank, strip_cr, to_number
 
 
-def field_columns(line: Column, schema: StructType, positions: dict[str, int] | None = None) -> list[Column]:
+def field_columns(
+    line: Column, schema: StructType, positions: dict[str, int] | None = None, sep: str = ","
+) -> list[Column]:
     """Typed columns for the fields of ``line``; ``positions`` maps a column to its field index."""
-    parts = F.split(strip_cr(line), ",", -1)
+    parts = F.split(strip_cr(line), re.escape(sep), -1)
     out = []
     for index, field in enumerate(schema.fields):
         raw = F.get(parts, (positions or {}).get(field.name, index))
@@ -29,6 +33,12 @@ def field_columns(line: Column, schema: StructType, positions: dict[str, int] |
     return out
 
 
-def split_fields(lines: DataFrame, schema: StructType, line_col: str = "line") -> DataFrame:
+def split_fields(lines: DataFrame, schema: StructType, line_col: str = "line", sep: str = ",") -> DataFrame:
     """One row per line (empty lines included), fields by position as the columns of ``schema``."""
-    return lines.select(*field_columns(F.col(line_col), schema))
+    return lines.select(*field_columns(F.col(line_col), schema, sep=sep))
+
+
+def read_delimited_text(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Read text files at ``path`` and cut every line at each ``sep`` into the columns of ``schema``."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return split_fields(lines, schema, sep=sep)

@@ -132,3 +132,18 @@ def test_q2_csv_job_pools_shared_titles(spark, scratch):
     result = jobs.q2_rating_stats_csv_job(spark, folder).collect()
     assert len(result) == title_rows
     assert len({(r.rating_count, r.avg_rating) for r in result}) <= 1
+
+
+def test_delimited_text_files_are_cut_at_every_separator(spark, scratch):
+    from cinestat.schemas import DEPARTMENTS
+    from cinestat.sources.text import read_delimited_text
+
+    source = os.path.join(scratch, "departments.txt")
+    with open(source, "w", encoding="utf-8") as handle:
+        handle.write('1,Accounts\r\n2,"Legal, Contracts"\n\n 3 ,Props\n')
+    rows = read_delimited_text(spark, source, DEPARTMENTS).collect()
+    assert_rows_equal(rows, [(1, "Accounts"), (2, '"Legal'), (None, None), (3, "Props")])
+    piped = os.path.join(scratch, "piped.txt")
+    with open(piped, "w", encoding="utf-8") as handle:
+        handle.write("4|Sound\n")
+    assert read_delimited_text(spark, piped, DEPARTMENTS, sep="|").collect()[0] == (4, "Sound")
