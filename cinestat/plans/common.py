@@ -25,8 +25,13 @@ def tagged_with(movies: DataFrame, genres: DataFrame, genre: str, exact: bool =
 
 
 def distinct_tags(genres: DataFrame) -> DataFrame:
-    """Distinct non-NULL (movie_id, movie_genre) pairs, tags exactly as stored."""
-    return genres.where(F.col("movie_genre").isNotNull()).select("movie_id", "movie_genre").distinct()
+    """Distinct non-NULL (movie_id, movie_genre) pairs, tags exactly as stored.
+
+    De-duplicated on a shuffle keyed by movie_id alone, which the joins on movie_id that follow
+    reuse instead of shuffling the tags again.
+    """
+    tags = genres.where(F.col("movie_genre").isNotNull()).select("movie_id", "movie_genre")
+    return tags.repartition("movie_id").distinct()
 
 
 def one_row_per_movie(movies: DataFrame, *columns: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinestat.functions.cleaning import utc_year
 from cinestat.operators.aggregates import ranked_top
 from cinestat.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
-from cinestat.plans.common import tables
+from cinestat.plans.common import one_row_per_movie, tables
 from cinestat.session import new_output_dir
 from cinestat.sources.sinks import write_new_parquet
 
@@ -328,7 +328,7 @@ def movies_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     movies, ratings = tables(spark, data_dir, "movies", "ratings")
     referenced = ratings.select("movie_id").distinct()
-    return movies.select("movie_id", "movie_name").distinct().join(referenced, "movie_id", "left_anti")
+    return one_row_per_movie(movies, "movie_name").join(referenced, "movie_id", "left_anti")
 
 
 MOVIES_WITHOUT_RATINGS_SQL = """
