@@ -31,21 +31,28 @@ def known(*cols: str | Column) -> Column:
 
 
 def strip_cr(c: str | Column) -> Column:
-    """The line without a trailing carriage return (files written with CRLF endings)."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    """The line without a trailing carriage return (files written with CRLF endings).
+
+    A suffix test and a substring, cheaper per row than a regular expression.
+    """
+    c = _col(c)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def is_blank(c: str | Column) -> Column:
-    """True for a missing field, an empty field or a field of exactly one space."""
-    c = _col(c)
-    return c.isNull() | (c == "") | (c == " ")
+    """True for a missing field, an empty field or a field of exactly one space.
+
+    The field is referenced once, so an expensive field expression is evaluated once per row.
+    """
+    return F.coalesce(_col(c), F.lit("")).isin("", " ")
 
 
 def to_number(c: str | Column, data_type: str | DataType) -> Column:
     """Parse field text as a number, ignoring surrounding white space; anything else is NULL.
 
     ``try_cast`` accepts only plain numbers of the target type ("4.0" is not a bigint, "12k"
-    and "n/a" are nothing) and returns NULL instead of raising under ANSI mode.
+    and "n/a" are nothing) and returns NULL instead of raising under ANSI mode. Missing, empty
+    and all-space fields are NULL too, so blank fields need no separate test.
     """
     return _col(c).try_cast(data_type)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from cinestat.functions.cleaning import is_blank, strip_cr, to_number
+from cinestat.functions.cleaning import strip_cr, to_number
 
 
 def field_columns(
@@ -28,8 +28,7 @@ def field_columns(
         if isinstance(field.dataType, StringType):
             out.append(raw.alias(field.name))
         else:
-            value = F.when(is_blank(raw), F.lit(None)).otherwise(to_number(raw, field.dataType))
-            out.append(value.alias(field.name))
+            out.append(to_number(raw, field.dataType).alias(field.name))
     return out
 
 
