@@ -16,7 +16,12 @@ from cinestat.operators.joins import join_with_strategy
 from cinestat.plans.ingest import split_ratings
 from cinestat.plans.popularity import most_popular
 from cinestat.plans.profit import profit_per_movie
-from cinestat.plans.ratings import DEFAULT_TITLE, rating_stats_for_title, rating_stats_single
+from cinestat.plans.ratings import (
+    DEFAULT_TITLE,
+    rating_stats_for_title,
+    rating_stats_pooled,
+    rating_stats_single,
+)
 from cinestat.plans.revenue import avg_revenue_per_year, top_revenue
 from cinestat.schemas import DEPARTMENTS, EMPLOYEES, GENRES, MOVIES, RATINGS
 from cinestat.session import materialize, new_output_dir
@@ -160,25 +165,14 @@ def q1_profit_csv_job(spark: SparkSession, data_dir: str, after: int = 1995) ->
 
 
 def q2_rating_stats_csv_job(spark: SparkSession, data_dir: str, title: str = DEFAULT_TITLE) -> DataFrame:
-    """Pooled rating count and mean for ``title``, in Spark SQL over the CSV drops.
+    """Pooled rating count and mean for ``title`` over the CSV drops, on each matching movie row.
 
-    The pool is an uncorrelated scalar subquery over the (title rows x ratings) join; it runs
-    once and its value is attached to each matching movie row.
+    Same plan as the pooled query over typed tables: the title's ids are counted and broadcast,
+    ratings are reduced per id where they lie, and the pool is attached as a scalar subquery.
     """
     movies = _csv(spark, data_dir, "movie_lines", MOVIES)
     ratings = _csv(spark, data_dir, "rating_lines", RATINGS)
-    return spark.sql(
-        """
-        WITH matched AS (SELECT movie_id FROM {movies} WHERE movie_name = :title)
-        SELECT m.movie_id,
-               (SELECT named_struct('n', count(*), 'mean', avg(r.rating))
-                FROM matched t JOIN {ratings} r ON r.movie_id = t.movie_id) AS pool
-        FROM matched m
-        """,
-        args={"title": title},
-        movies=movies,
-        ratings=ratings,
-    ).select("movie_id", F.col("pool.n").alias("rating_count"), F.col("pool.mean").alias("avg_rating"))
+    return rating_stats_pooled(movies, ratings, title)
 
 
 def q3_top_revenue_csv_job(spark: SparkSession, data_dir: str, year: int = 1995, genre: str = "Animation") -> DataFrame:
