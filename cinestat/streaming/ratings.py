@@ -78,21 +78,21 @@ def streaming_movie_rating_stats(
 ) -> DataFrame:
     """Per-movie rating count and mean, kept current as ratings arrive.
 
-    The state holds one row per movie. Each micro-batch writes the complete current table, so
-    the newest batch folder is the answer; late rows simply update their movie.
+    The state holds one row per movie. Update mode writes, per micro-batch, only the movies the
+    batch changed, so the output grows with the updates rather than with batches x movies; a
+    movie's newest emission is its current value. Late rows simply update their movie.
     """
     output = output or new_output_dir(spark, "stream_movie_rating_stats")
-    table = f"{output}/table"
+    updates = f"{output}/updates"
     ratings = read_stream(spark, source or stream_source(data_dir, "ratings"), RATINGS, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(table, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_dir(updates, batch_id))
 
-    _run(movie_rating_stats_stream(ratings), "complete", write, f"{output}/checkpoint")
-    batches = _read_batches(spark, table, "movie_id bigint, rating_count bigint, rating_sum double, batch_id int")
-    newest = batches.agg(F.max("batch_id")).scalar()
-    latest = batches.where(F.col("batch_id") == newest)
-    return latest.where(F.col("rating_count") > 0).select(
+    _run(movie_rating_stats_stream(ratings), "update", write, f"{output}/checkpoint")
+    emitted = _read_batches(spark, updates, "movie_id bigint, rating_count bigint, rating_sum double, batch_id int")
+    current = best_per_group(emitted, ["movie_id"], [F.desc("batch_id")])
+    return current.where(F.col("rating_count") > 0).select(
         "movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating")
     )
 
