@@ -48,7 +48,7 @@ def expected_rows(lines, schema):
     return out
 
 
-DATASETS = [d for d in ("sf0.001", "odd") if os.path.isdir(data_dir(d))]
+DATASETS = [d for d in os.environ.get("INGEST_DATASETS", "sf0.001,sf0.01,odd").split(",") if os.path.isdir(data_dir(d))]
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
