@@ -398,3 +398,34 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str, share: float
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rows"))
     shares = counts.select("movie_id", (F.col("rows") / total).alias("approx_share"))
     return shares.where(F.col("approx_share") >= share)
+
+
+def ratings_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation: per catalogue movie with a known release year, the ratings dated (UTC year)
+    before that year, with how many and the earliest.
+
+    Ratings are first reduced to one row per (movie, rating year), so only those partial rows meet
+    the catalogue; the hot movie contributes one row per year.
+    """
+    movies, ratings = tables(spark, data_dir, "movies", "ratings")
+    per_year = ratings.groupBy("movie_id", utc_year("rated_at").alias("rating_year")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("rated_at").alias("first_at")
+    )
+    released = one_row_per_movie(movies, "movie_release").where(
+        F.col("movie_release").isNotNull() & (F.col("movie_release") != 0)
+    )
+    early = per_year.join(released, "movie_id").where(F.col("rating_year") < F.col("movie_release"))
+    return early.groupBy("movie_id", F.col("movie_release").alias("release_year")).agg(
+        F.sum("rows").alias("early_ratings"), F.min("first_at").alias("first_rated_at")
+    )
+
+
+RATINGS_BEFORE_RELEASE_SQL = """
+SELECT m.movie_id, m.movie_release AS release_year, count(*) AS early_ratings,
+       min(r.rated_at) AS first_rated_at
+FROM (SELECT DISTINCT movie_id, movie_release FROM movies
+      WHERE movie_release IS NOT NULL AND movie_release <> 0) m
+JOIN ratings r ON r.movie_id = m.movie_id
+WHERE year(make_timestamp(r.rated_at * 1000000)) < m.movie_release
+GROUP BY m.movie_id, m.movie_release
+"""
