@@ -2,9 +2,10 @@
 validating ingest of raw rating lines.
 
 Each job keeps its progress (source offsets and aggregation state) in a checkpoint folder, so a
-stopped job resumes where it stopped. Sinks are written per micro-batch into a folder named by
-the batch id and overwritten on replay, so a batch re-run after a failure replaces its own
-output instead of adding to it: every row is counted exactly once.
+stopped job resumes where it stopped. Each attempt at a micro-batch writes a new folder
+``batch_id=N/attempt=<id>``; nothing is overwritten or removed. Readers take exactly one
+committed attempt (one with a ``_SUCCESS`` marker) per batch, so a batch replayed after a
+failure is counted once however many attempts it took.
 
 The query functions run the stream until all available input is processed
 (``Trigger.AvailableNow``) and return the resulting table; pass the same ``output`` folder
@@ -13,6 +14,7 @@ again to resume.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from cinestat.functions.cleaning import is_blank, strip_cr, to_number
 from cinestat.operators.aggregates import best_per_group
 from cinestat.schemas import LINES, RATINGS
-from cinestat.session import new_output_dir, path_exists
+from cinestat.session import new_output_dir
 from cinestat.sources.tables import table_path
 
 # Rows may arrive this many days after newer rows and must still count in their own day.
@@ -52,14 +54,31 @@ def _run(stream: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None
     query.awaitTermination()
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def _write_attempt(batch: DataFrame, root: str, batch_id: int) -> None:
+    batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def committed_attempts(spark: SparkSession, root: str) -> list[str]:
+    """One committed attempt folder per batch below ``root`` (the first by name), in batch order."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    chosen: dict[int, str] = {}
+    for status in statuses:
+        attempt = status.getPath().getParent()
+        batch_id = int(attempt.getParent().getName().split("=", 1)[1])
+        path = attempt.toString()
+        if batch_id not in chosen or path < chosen[batch_id]:
+            chosen[batch_id] = path
+    return [chosen[b] for b in sorted(chosen)]
 
 
 def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    if not path_exists(spark, root):
+    paths = committed_attempts(spark, root)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(root)
+    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")
 
 
 def movie_rating_stats_stream(ratings: DataFrame) -> DataFrame:
@@ -87,7 +106,7 @@ def streaming_movie_rating_stats(
     ratings = read_stream(spark, source or stream_source(data_dir, "ratings"), RATINGS, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(updates, batch_id))
+        _write_attempt(batch, updates, batch_id)
 
     _run(movie_rating_stats_stream(ratings), "update", write, f"{output}/checkpoint")
     emitted = _read_batches(spark, updates, "movie_id bigint, rating_count bigint, rating_sum double, batch_id int")
@@ -135,7 +154,7 @@ def streaming_daily_rating_counts(
     ratings = read_stream(spark, source or stream_source(data_dir, "ratings"), RATINGS, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(updates, batch_id))
+        _write_attempt(batch, updates, batch_id)
 
     _run(daily_counts_stream(ratings, late_days), "update", write, f"{output}/checkpoint")
     emitted = _read_batches(
@@ -192,12 +211,9 @@ def streaming_rating_lines_ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = validated_rating_lines(batch).persist()
         try:
-            checked.where("valid").select("user_id", "movie_id", "rating", "rated_at").write.mode(
-                "overwrite"
-            ).parquet(_batch_dir(ratings_root, batch_id))
-            checked.where(~F.col("valid")).select("line").write.mode("overwrite").parquet(
-                _batch_dir(quarantine_root, batch_id)
-            )
+            valid = checked.where("valid").select("user_id", "movie_id", "rating", "rated_at")
+            _write_attempt(valid, ratings_root, batch_id)
+            _write_attempt(checked.where(~F.col("valid")).select("line"), quarantine_root, batch_id)
         finally:
             checked.unpersist()
 

@@ -97,3 +97,15 @@ def test_rating_lines_ingest_splits_valid_and_quarantined(spark, scratch):
                                           "8,17,3.5,1006,extra", "x,18,3.0,1007", "9,19,0.5,12k"])
     rerun = streaming.streaming_rating_lines_ingest(spark, "", output=out, source=landing)
     assert rerun.count() == 5
+
+
+def test_a_replayed_batch_is_read_once(spark, scratch):
+    root = os.path.join(scratch, "updates")
+    rows = spark.createDataFrame([(1, 2)], "movie_id bigint, n bigint")
+    streaming._write_attempt(rows, root, 0)
+    streaming._write_attempt(rows, root, 0)  # the same batch again, as after a failure
+    streaming._write_attempt(spark.createDataFrame([(3, 4)], "movie_id bigint, n bigint"), root, 1)
+    os.makedirs(os.path.join(root, "batch_id=2", "attempt=unfinished"))  # no commit marker
+    assert len(streaming.committed_attempts(spark, root)) == 2
+    read = streaming._read_batches(spark, root, "movie_id bigint, n bigint, batch_id int")
+    assert sorted((r.movie_id, r.n, r.batch_id) for r in read.collect()) == [(1, 2, 0), (3, 4, 1)]
