@@ -1,6 +1,6 @@
 """Reusable plan pieces: size-checked broadcast, strategy joins, ranking and tagging."""
 
-from cinestat.operators.aggregates import best_per_group, ranked_top, top_one
+from cinestat.operators.aggregates import best_per_group, rank_desc_within, ranked_top, top_one
 from cinestat.operators.joins import (
     BROADCAST_ROW_LIMIT,
     broadcast_if_small,
@@ -14,6 +14,7 @@ __all__ = [
     "best_per_group",
     "broadcast_if_small",
     "fits_broadcast",
+    "rank_desc_within",
     "join_with_strategy",
     "ranked_top",
     "top_one",
