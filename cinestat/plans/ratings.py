@@ -238,11 +238,20 @@ HAVING count(*) >= 2
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One current rating per (user, movie): the latest time, then the greatest rating.
 
-    ``max`` over the struct (rated_at, rating) compares time first and ranks a NULL rating
-    lowest; it is a partial aggregate, so a user's re-ratings combine before the shuffle.
+    Rows are shuffled once by (user, movie). Within that partitioning, a first hash aggregate
+    keeps the greatest rating per (user, movie, time), NULL counting lowest; the time is then
+    unique per pair, so ``max_by(rating, rated_at)`` picks the current rating exactly. Both
+    aggregates hash (no sort), and a heavy user is spread over its many (user, movie) keys.
     """
-    latest = ratings.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("s"))
-    return latest.select("user_id", "movie_id", "s.rating", "s.rated_at")
+    at_time = (
+        ratings.repartition("user_id", "movie_id")
+        .groupBy("user_id", "movie_id", "rated_at")
+        .agg(F.max("rating").alias("rating"))
+    )
+    latest = at_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "rated_at").alias("rating"), F.max("rated_at").alias("rated_at")
+    )
+    return latest.select("user_id", "movie_id", "rating", "rated_at")
 
 
 def latest_rating_per_user_movie(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
