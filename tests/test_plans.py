@@ -112,3 +112,10 @@ def test_top_rated_names_only_the_top_rows(spark, small_dir):
     # The catalogue is joined to the broadcast top rows as scanned, never shuffled whole.
     assert re.search(r"hashpartitioning\(movie_id#\d+L, movie_name", text) is None
     assert "BroadcastExchange" in text
+
+
+def test_current_ratings_hash_aggregate_after_one_shuffle(spark, small_dir):
+    (rating_rows,) = tables(spark, small_dir, "ratings")
+    text = plan(ratings.latest_ratings(rating_rows))
+    assert "SortAggregate" not in text and "Window" not in text
+    assert text.count("+- Exchange") == 1
