@@ -109,3 +109,36 @@ def test_a_replayed_batch_is_read_once(spark, scratch):
     assert len(streaming.committed_attempts(spark, root)) == 2
     read = streaming._read_batches(spark, root, "movie_id bigint, n bigint, batch_id int")
     assert sorted((r.movie_id, r.n, r.batch_id) for r in read.collect()) == [(1, 2, 0), (3, 4, 1)]
+
+
+def _python_validity(line):
+    text = line[:-1] if line.endswith("\r") else line
+    fields = text.split(",")
+    if len(fields) != 4:
+        return None
+
+    def integer(f):
+        f = f.strip()
+        return int(f) if f.lstrip("+-").isdigit() and f.count("-") + f.count("+") <= 1 else None
+
+    user, movie, at = integer(fields[0]), integer(fields[1]), integer(fields[3])
+    if None in (user, movie, at):
+        return None
+    if fields[2] in ("", " "):
+        return (user, movie, None, at)
+    try:
+        rating = float(fields[2])
+    except ValueError:
+        return None
+    return (user, movie, rating, at) if 0.5 <= rating <= 5.0 else None
+
+
+def test_rating_lines_ingest_matches_a_line_by_line_check(spark, scratch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    lines = [r.line for r in spark.read.parquet(os.path.join(folder, "rating_lines.parquet")).collect()]
+    expected_valid = [v for v in map(_python_validity, lines) if v is not None]
+    expected_bad = [line for line in lines if _python_validity(line) is None]
+    out = os.path.join(scratch, "out")
+    valid = streaming.streaming_rating_lines_ingest(spark, folder, output=out)
+    assert_rows_equal(valid.collect(), expected_valid)
+    assert sorted(r.line for r in streaming.quarantined_lines(spark, out).collect()) == sorted(expected_bad)
