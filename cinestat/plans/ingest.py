@@ -8,6 +8,9 @@ overwrite an existing one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,21 +84,27 @@ def ingest_departments_csv(spark: SparkSession, data_dir: str, target: str | Non
 def csv_to_parquet_all(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Convert all five raw drops in one run; one row per table with the rows written.
 
-    All five targets are checked first, so an existing one stops the run before any write.
+    All five targets are checked first, so an existing one stops the run before any write. The
+    five conversions are independent map-only jobs, submitted together so the scheduler can run
+    them side by side.
     """
     target_dir = target_dir or new_output_dir(spark, "csv_to_parquet")
     targets = {name: f"{target_dir.rstrip('/')}/{name}" for name in RAW_SOURCES}
     _refuse_existing(spark, targets)
-    counts = []
-    for name, target in targets.items():
-        written = convert_lines(spark, read_lines(spark, data_dir, RAW_SOURCES[name][1]), name, target)
-        counts.append(written.groupBy().agg(F.count(F.lit(1)).alias("rows_written")).select(
+
+    def convert(name: str) -> DataFrame:
+        lines = read_lines(spark, data_dir, RAW_SOURCES[name][1])
+        return convert_lines(spark, lines, name, targets[name])
+
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        written = dict(zip(targets, pool.map(convert, targets)))
+    counts = [
+        table.groupBy().agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(name).alias("table_name"), "rows_written"
-        ))
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+        )
+        for name, table in written.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def split_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
