@@ -15,7 +15,8 @@ def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        source = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     return con.execute(sql).fetchall()
 
 
