@@ -43,7 +43,9 @@ GROUP BY g.movie_genre
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many movies carry each unordered pair of different tags (genre_a < genre_b).
 
-    The self-join is on movie_id, so it pairs only the few tags of one movie with each other.
+    The self-join is on movie_id over de-duplicated (movie, tag) rows, so a movie contributes at
+    most t(t-1)/2 pairs for its t distinct tags: bounded by the tag vocabulary, not by how many
+    rows a movie id has, and a hot id adds no more than any other.
     """
     (genres,) = tables(spark, data_dir, "movie_genres")
     tags = distinct_tags(genres)
