@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestat.operators.aggregates import rank_desc_within
 from cinestat.operators.joins import join_with_strategy, union_tagged
 from cinestat.plans.common import tables
 
@@ -101,6 +102,38 @@ GROUP BY dep_id
 """
 
 
+def employee_pages(employees: DataFrame, page_size: int = 1000) -> DataFrame:
+    """Members of each non-NULL dep_id in pages: (dep_id, page, members sorted by emp_id, emp_name).
+
+    A row's position is 1 + the rows of its department with a smaller emp_id (copies share it),
+    computed by the bucketed rank, so no department is gathered in one task; page
+    ``(position - 1) // page_size`` holds at most ``page_size`` positions.
+    """
+    staffed = employees.where(F.col("dep_id").isNotNull()).withColumn("_order", -F.col("emp_id"))
+    ranked = rank_desc_within(staffed, ["dep_id"], "_order", "_position")
+    paged = ranked.withColumn("page", F.floor((F.col("_position") - 1) / page_size).cast("int"))
+    members = F.sort_array(F.collect_list(F.struct("emp_id", "emp_name")))
+    return paged.groupBy("dep_id", "page").agg(members.alias("members"))
+
+
+def department_employee_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """Each department's employees in pages of at most ``page_size`` positions, sorted."""
+    (employees,) = tables(spark, data_dir, "employees")
+    return employee_pages(employees, page_size)
+
+
+def department_employee_pages_sql(page_size: int = 1000) -> str:
+    """DuckDB statement of ``employee_pages`` for a page size."""
+    return f"""
+SELECT dep_id, page,
+       list(struct_pack(emp_id := emp_id, emp_name := emp_name)
+            ORDER BY emp_id, emp_name NULLS FIRST) AS members
+FROM (SELECT *, CAST((rank() OVER (PARTITION BY dep_id ORDER BY emp_id) - 1) // {page_size} AS INTEGER) AS page
+      FROM employees WHERE dep_id IS NOT NULL)
+GROUP BY dep_id, page
+"""
+
+
 def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employees of every departments row, 0 for an empty department."""
     employees, departments = tables(spark, data_dir, "employees", "departments")

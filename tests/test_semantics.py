@@ -223,3 +223,16 @@ def test_calendar_results_ignore_the_session_time_zone(spark, small_dir):
         )
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize("page_size", [1, 3, 1000])
+def test_employee_pages_match_sql(spark, page_size):
+    from tests.compare import assert_matches_sql
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    employees = spark.read.parquet(f"{folder}/employees.parquet")
+    pages = staff.employee_pages(employees, page_size)
+    assert_matches_sql(pages, folder, staff.department_employee_pages_sql(page_size))
+    if page_size > 1:
+        assert max(len(r.members) for r in pages.collect()) <= page_size + 5  # copies share a position
