@@ -187,3 +187,59 @@ SELECT user_id, movie_genre, rating_count, avg_rating FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rating_count DESC, movie_genre) AS pos FROM g
 ) WHERE pos = 1
 """
+
+
+def normalised_tags(genres: DataFrame) -> DataFrame:
+    """Distinct (movie_id, movie_genre) with tags cleaned: combined tags split at '|', spaces
+    trimmed, and every case variant written as its most frequent spelling (ties: smallest text).
+
+    The spelling table has one row per distinct lower-cased tag (the tag vocabulary), so it is
+    broadcast after the size check.
+    """
+    parts = genres.where(F.col("movie_genre").isNotNull()).select(
+        "movie_id", F.explode(F.split("movie_genre", r"\|")).alias("tag")
+    )
+    cleaned = parts.select("movie_id", F.trim("tag").alias("tag")).where(F.col("tag") != "")
+    cleaned = cleaned.withColumn("tag_key", F.lower("tag"))
+    spellings = cleaned.groupBy("tag_key", "tag").agg(F.count(F.lit(1)).alias("uses"))
+    canonical = best_per_group(spellings, ["tag_key"], [F.desc("uses"), F.asc("tag")]).select(
+        "tag_key", F.col("tag").alias("movie_genre")
+    )
+    canonical, _ = broadcast_if_small(canonical)
+    return cleaned.join(canonical, "tag_key").select("movie_id", "movie_genre").distinct()
+
+
+def normalised_genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean per cleaned genre (see ``normalised_tags``), so 'comedy',
+    ' Comedy' and the Comedy half of 'Comedy|Drama' all count as Comedy."""
+    ratings, genres = tables(spark, data_dir, "ratings", "movie_genres")
+    per_movie = ratings.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(
+        F.count("rating").alias("rated"), F.sum("rating").alias("total")
+    )
+    return (
+        per_movie.join(normalised_tags(genres), "movie_id")
+        .groupBy("movie_genre")
+        .agg(F.sum("rated").alias("rating_count"), (F.sum("total") / F.sum("rated")).alias("avg_rating"))
+    )
+
+
+NORMALISED_GENRE_RATING_STATS_SQL = """
+WITH parts AS (
+  SELECT movie_id, trim(unnest(string_split(movie_genre, '|'))) AS tag
+  FROM movie_genres WHERE movie_genre IS NOT NULL
+), p AS (
+  SELECT movie_id, tag, lower(tag) AS tag_key FROM parts WHERE tag <> ''
+), spellings AS (
+  SELECT tag_key, tag, count(*) AS uses FROM p GROUP BY tag_key, tag
+), canon AS (
+  SELECT tag_key, tag AS movie_genre FROM (
+    SELECT *, row_number() OVER (PARTITION BY tag_key ORDER BY uses DESC, tag) AS pos FROM spellings
+  ) WHERE pos = 1
+), mt AS (
+  SELECT DISTINCT p.movie_id, canon.movie_genre FROM p JOIN canon ON canon.tag_key = p.tag_key
+)
+SELECT mt.movie_genre, count(*) AS rating_count, avg(r.rating) AS avg_rating
+FROM ratings r JOIN mt ON mt.movie_id = r.movie_id
+WHERE r.rating IS NOT NULL
+GROUP BY mt.movie_genre
+"""
