@@ -8,12 +8,13 @@ from cinestat.functions.cleaning import (
     to_number,
     utc_year,
 )
-from cinestat.functions.formatting import tuple_text
+from cinestat.functions.formatting import plain_float_text, tuple_text
 
 __all__ = [
     "day_start",
     "is_blank",
     "known",
+    "plain_float_text",
     "strip_cr",
     "to_number",
     "tuple_text",

@@ -20,3 +20,17 @@ def tuple_text(*parts: Column | str | tuple) -> Column:
     for p in parts:
         pieces.append(tuple_text(*p) if isinstance(p, tuple) else _piece(p))
     return F.concat(F.lit("("), F.concat_ws(", ", *pieces), F.lit(")"))
+
+
+def plain_float_text(c: Column | str) -> Column:
+    """A double as plain decimal text, the way a Python tuple line prints it (``71241256.653``,
+    ``3.5``, ``12.0``) for magnitudes from 1e-4 to 1e16; other values keep Spark's rendering.
+
+    The digits are those Spark gives the value; they are laid out without an exponent by way of
+    a wide decimal and trailing zeros are dropped.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    digits = F.regexp_replace(c.try_cast("decimal(38,21)").cast("string"), "0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    in_range = (F.abs(c) >= 1e-4) & (F.abs(c) < 1e16)
+    return F.when(in_range, plain).otherwise(c.cast("string"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.functions.formatting import tuple_text
+from cinestat.functions.formatting import plain_float_text, tuple_text
 from cinestat.operators.joins import join_with_strategy
 from cinestat.plans.ingest import split_ratings
 from cinestat.plans.popularity import most_popular
@@ -53,7 +53,7 @@ def q5_avg_revenue_text_job(spark: SparkSession, data_dir: str, target: str | No
     """Mean revenue per year over the raw movie lines, written one '(year, mean)' line each."""
     movies = _split(spark, data_dir, "movie_lines", MOVIES)
     result = avg_revenue_per_year(movies)
-    text = tuple_text("release_year", "avg_revenue")
+    text = tuple_text("release_year", plain_float_text("avg_revenue"))
     return _text_result(spark, result, text, ["release_year"], target, "q5_avg_revenue_text")
 
 
@@ -62,7 +62,7 @@ def q2_rating_stats_text_job(spark: SparkSession, data_dir: str, title: str = DE
     movies = _split(spark, data_dir, "movie_lines", MOVIES)
     ratings = split_ratings(read_lines(spark, data_dir, "rating_lines"))
     result = rating_stats_for_title(movies, ratings, title)
-    text = tuple_text("movie_id", ("rating_count", "avg_rating"))
+    text = tuple_text("movie_id", ("rating_count", plain_float_text("avg_rating")))
     return _text_result(spark, result, text, ["movie_id"], target, "q2_rating_stats_text")
 
 
@@ -71,7 +71,7 @@ def q2_broadcast_text_job(spark: SparkSession, data_dir: str, title: str = DEFAU
     movies = _split(spark, data_dir, "movie_lines", MOVIES)
     ratings = split_ratings(read_lines(spark, data_dir, "rating_lines"))
     result = rating_stats_single(movies, ratings, title)
-    text = tuple_text("movie_id", ("rating_count", "avg_rating"))
+    text = tuple_text("movie_id", ("rating_count", plain_float_text("avg_rating")))
     return _text_result(spark, result, text, ["movie_id"], target, "q2_broadcast_text")
 
 

@@ -50,3 +50,24 @@ def test_join_jobs_keep_the_smallest_rows_and_agree(spark, scratch, small_dir):
     assert len(a) == 7
     full = jobs.broadcast_join_job(spark, small_dir, target=os.path.join(scratch, "all")).collect()
     assert a == full[:7]
+
+
+def test_mean_text_job_prints_means_like_python_tuples(spark, scratch):
+    target = os.path.join(scratch, "means")
+    rows = jobs.q5_avg_revenue_text_job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), target=target)
+    with open(_parts(target, "part-*")[0], encoding="utf-8") as handle:
+        lines = handle.read().splitlines()
+    assert lines == [str((r.release_year, r.avg_revenue)) for r in rows.collect()]
+
+
+def test_plain_float_text_matches_python_repr(spark):
+    import random
+
+    from cinestat.functions.formatting import plain_float_text
+
+    rng = random.Random(5)
+    values = [0.5, 3.5, 12.0, 71241256.65, 2.8e9, 1e-4, 1.5e-4, 123456789012345.6, -3.25, 3.8701923076923075]
+    values += [rng.randint(1, 10**12) / rng.randint(1, 10**5) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for row in df.select("x", plain_float_text("x").alias("text")).collect():
+        assert row.text == repr(row.x)
