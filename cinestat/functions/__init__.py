@@ -8,13 +8,14 @@ from cinestat.functions.cleaning import (
     to_number,
     utc_year,
 )
-from cinestat.functions.formatting import plain_float_text, tuple_text
+from cinestat.functions.formatting import plain_float_text, quoted_text, tuple_text
 
 __all__ = [
     "day_start",
     "is_blank",
     "known",
     "plain_float_text",
+    "quoted_text",
     "strip_cr",
     "to_number",
     "tuple_text",

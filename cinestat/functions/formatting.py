@@ -34,3 +34,20 @@ def plain_float_text(c: Column | str) -> Column:
     plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
     in_range = (F.abs(c) >= 1e-4) & (F.abs(c) < 1e16)
     return F.when(in_range, plain).otherwise(c.cast("string"))
+
+
+def quoted_text(c: Column | str) -> Column:
+    """A string as a Python literal (``'Toy Story'``, ``"Ocean's Eleven"``), NULL as None, so
+    tuple lines can be read back unambiguously even when names hold commas or brackets.
+
+    Single quotes are used unless the text holds a single quote and no double quote; backslashes,
+    tabs, line feeds, carriage returns and the chosen quote are escaped.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    body = c
+    for raw, escaped in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        body = F.replace(body, F.lit(raw), F.lit(escaped))
+    use_double = c.contains("'") & ~c.contains('"')
+    single = F.concat(F.lit("'"), F.replace(body, F.lit("'"), F.lit("\\'")), F.lit("'"))
+    double = F.concat(F.lit('"'), body, F.lit('"'))
+    return F.when(c.isNull(), F.lit("None")).when(use_double, double).otherwise(single)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.functions.formatting import plain_float_text, tuple_text
+from cinestat.functions.formatting import plain_float_text, quoted_text, tuple_text
 from cinestat.operators.joins import join_with_strategy
 from cinestat.plans.ingest import split_ratings
 from cinestat.plans.popularity import most_popular
@@ -76,11 +76,11 @@ def q2_broadcast_text_job(spark: SparkSession, data_dir: str, title: str = DEFAU
 
 
 def q3_top_revenue_text_job(spark: SparkSession, data_dir: str, year: int = 1995, genre: str = "Animation", target: str | None = None) -> DataFrame:
-    """Top earner of ``year`` tagged exactly ``genre`` over the raw lines, written as '(id, name)'."""
+    """Top earner of ``year`` tagged exactly ``genre`` over the raw lines, written as "(id, 'name')"."""
     movies = _split(spark, data_dir, "movie_lines", MOVIES)
     genres = _split(spark, data_dir, "genre_lines", GENRES)
     result = top_revenue(movies, genres, year, genre)
-    text = tuple_text("movie_id", "movie_name")
+    text = tuple_text("movie_id", quoted_text("movie_name"))
     return _text_result(spark, result, text, ["movie_id"], target, "q3_top_revenue_text")
 
 
@@ -89,7 +89,7 @@ def q4_most_popular_text_job(spark: SparkSession, data_dir: str, after: int = 19
     movies = _split(spark, data_dir, "movie_lines", MOVIES)
     genres = _split(spark, data_dir, "genre_lines", GENRES)
     result = most_popular(movies, genres, after, genre)
-    text = tuple_text("release_year", ("movie_id", "movie_name"))
+    text = tuple_text("release_year", ("movie_id", quoted_text("movie_name")))
     return _text_result(spark, result, text, ["release_year"], target, "q4_most_popular_text")
 
 
@@ -109,7 +109,8 @@ def _smallest_join_rows(spark: SparkSession, data_dir: str, strategy: str, k: in
     order = [F.asc_nulls_first(c) for c in JOB_ORDER]
     smallest = joined.orderBy(*order).limit(k)
     kept = materialize(smallest)
-    write_single_text(kept, tuple_text(*JOB_ORDER), JOB_ORDER, target or new_output_dir(spark, job))
+    text = tuple_text(quoted_text("dep_name"), ("emp_id", quoted_text("emp_name")))
+    write_single_text(kept, text, JOB_ORDER, target or new_output_dir(spark, job))
     return kept.orderBy(*order)
 
 

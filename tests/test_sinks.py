@@ -40,7 +40,7 @@ def test_popular_text_job_nests_id_and_name(spark, scratch):
     rows = returned.collect()
     with open(_parts(target, "part-*")[0], encoding="utf-8") as handle:
         lines = handle.read().splitlines()
-    assert lines == [f"({r.release_year}, ({r.movie_id}, {r.movie_name}))" for r in rows]
+    assert lines == [str((r.release_year, (r.movie_id, r.movie_name))) for r in rows]
 
 
 def test_join_jobs_keep_the_smallest_rows_and_agree(spark, scratch, small_dir):
@@ -71,3 +71,13 @@ def test_plain_float_text_matches_python_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for row in df.select("x", plain_float_text("x").alias("text")).collect():
         assert row.text == repr(row.x)
+
+
+def test_join_job_lines_read_back_as_python_tuples(spark, scratch, small_dir):
+    import ast
+
+    target = os.path.join(scratch, "join")
+    rows = jobs.broadcast_join_job(spark, small_dir, target=target).collect()
+    with open(_parts(target, "part-*")[0], encoding="utf-8") as handle:
+        parsed = [ast.literal_eval(line) for line in handle.read().splitlines()]
+    assert parsed == [(r.dep_name, (r.emp_id, r.emp_name)) for r in rows]
