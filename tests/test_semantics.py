@@ -236,3 +236,18 @@ def test_employee_pages_match_sql(spark, page_size):
     assert_matches_sql(pages, folder, staff.department_employee_pages_sql(page_size))
     if page_size > 1:
         assert max(len(r.members) for r in pages.collect()) <= page_size + 5  # copies share a position
+
+
+def test_calendar_helpers_and_bounded_count(spark, make):
+    from datetime import datetime, timezone
+
+    from cinestat.functions import day_start, utc_year
+    from cinestat.operators import fits_broadcast
+
+    stamps = [0, 86_399, 86_400, 1_609_459_199, 1_609_459_200, -1]
+    df = make([(s,) for s in stamps], "t bigint")
+    rows = df.select("t", day_start("t").alias("day"), utc_year("t").alias("year")).collect()
+    for r in rows:
+        assert r.day == r.t - r.t % 86_400
+        assert r.year == datetime.fromtimestamp(r.t, tz=timezone.utc).year
+    assert fits_broadcast(df, max_rows=6) and not fits_broadcast(df, max_rows=5)
