@@ -91,3 +91,42 @@ def hot_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("query, sql", CASES, ids=[fn.__name__ for fn, _ in CASES])
 def test_query_exact_with_hot_keys(spark, hot_dir, query, sql):
     assert_matches_sql(query(spark, hot_dir), hot_dir, sql)
+
+
+def test_pages_split_the_hot_department(spark, hot_dir):
+    from cinestat.plans import staff
+
+    employees = spark.read.parquet(os.path.join(hot_dir, "employees.parquet"))
+    pages = staff.employee_pages(employees, page_size=7)
+    assert_matches_sql(pages, hot_dir, staff.department_employee_pages_sql(7))
+    hot_pages = [r for r in pages.collect() if r.dep_id == HOT_DEPARTMENT]
+    assert len(hot_pages) > 10
+
+
+def test_sketches_hold_their_bounds_with_hot_keys(spark, hot_dir):
+    import math
+
+    from cinestat.plans import ratings, revenue
+    from tests.compare import duckdb_rows
+
+    exact = dict(duckdb_rows(hot_dir, "SELECT movie_id, count(DISTINCT user_id) FROM ratings GROUP BY movie_id"))
+    approx = {r.movie_id: r.approx_raters for r in ratings.approx_distinct_raters_per_movie(spark, hot_dir).collect()}
+    assert set(approx) == set(exact)
+    for movie, n in exact.items():
+        assert abs(approx[movie] - n) <= (1 if n < 20 else 0.05 * n)
+
+    shares = {r.movie_id: r.approx_share for r in ratings.approx_heavy_hitter_movies(spark, hot_dir).collect()}
+    total = duckdb_rows(hot_dir, "SELECT count(*) FROM ratings")[0][0]
+    hot = duckdb_rows(hot_dir, f"SELECT count(*) FROM ratings WHERE movie_id = {HOT_MOVIE}")[0][0]
+    assert math.isclose(shares[HOT_MOVIE], hot / total)
+
+    values = {}
+    for year, rev in duckdb_rows(
+        hot_dir, "SELECT movie_release, movie_revenue FROM movies WHERE movie_release <> 0 AND movie_revenue <> 0"
+    ):
+        values.setdefault(year, []).append(rev)
+    for r in revenue.approx_revenue_quantiles_per_year(spark, hot_dir).collect():
+        ordered = sorted(values[r.release_year])
+        target = math.ceil(0.5 * len(ordered))
+        ranks = [i + 1 for i, v in enumerate(ordered) if v == r.revenue_p50]
+        assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(ordered))
