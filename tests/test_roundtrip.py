@@ -41,14 +41,14 @@ def _csv_line(row) -> str:
     return buffer.getvalue()
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(MOVIE_ROW, min_size=1, max_size=40))
 def test_csv_lines_round_trip(spark, rows):
     lines = spark.createDataFrame([(_csv_line(r),) for r in rows], "line string")
     assert_rows_equal(parse_csv_lines(lines, MOVIES).collect(), rows, ordered=True)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(MOVIE_ROW, min_size=1, max_size=40))
 def test_comma_split_round_trip_without_commas(spark, rows):
     # With no comma inside a text field, cutting at every comma reads the fields back exactly.
