@@ -2,13 +2,19 @@
 
 The tables are built here: one movie holds a third of all ratings, one user a third, one
 department a third of the staff, with NULLs, copies, re-ratings and orphan ids mixed in. They are
-written as multi-file Parquet tables so shuffles see many map tasks.
+written as multi-file Parquet tables so shuffles see many map tasks. A last test reads Spark's
+event log to check that no reduce task receives a hot key's rows.
 """
 
 from __future__ import annotations
 
+import glob
+import json
 import os
 import random
+import subprocess
+import sys
+import textwrap
 
 import pytest
 
@@ -130,3 +136,58 @@ def test_sketches_hold_their_bounds_with_hot_keys(spark, hot_dir):
         target = math.ceil(0.5 * len(ordered))
         ranks = [i + 1 for i, v in enumerate(ordered) if v == r.revenue_p50]
         assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(ordered))
+
+
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+RUNNER = textwrap.dedent(
+    """
+    import sys
+    sys.path.insert(0, {repo!r})
+    from pyspark.sql import SparkSession
+    from cinestat.plans import ratings
+    spark = (SparkSession.builder.master("local[4]")
+             .config("spark.ui.enabled", "false")
+             .config("spark.eventLog.enabled", "true")
+             .config("spark.eventLog.dir", {log_dir!r})
+             .config("spark.eventLog.compress", "false")
+             .config("spark.sql.shuffle.partitions", "8")
+             .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
+             .getOrCreate())
+    for job in (ratings.movie_rating_stats, ratings.user_rating_summary, ratings.ratings_per_year):
+        spark.sparkContext.setJobDescription(job.__name__)
+        job(spark, {data!r}).write.format("noop").mode("overwrite").save()
+    spark.stop()
+    """
+)
+
+
+def _records_per_task(log_dir):
+    per_stage = {}
+    for path in glob.glob(os.path.join(log_dir, "**", "*"), recursive=True):
+        if os.path.isdir(path):
+            continue
+        with open(path, encoding="utf-8") as handle:
+            for line in handle:
+                event = json.loads(line)
+                if event.get("Event") != "SparkListenerTaskEnd":
+                    continue
+                metrics = event.get("Task Metrics") or {}
+                read = (metrics.get("Shuffle Read Metrics") or {}).get("Total Records Read", 0)
+                if read:
+                    per_stage.setdefault(event["Stage ID"], []).append(read)
+    return per_stage
+
+
+def test_reduce_tasks_stay_balanced_with_hot_keys(hot_dir, tmp_path):
+    log_dir = str(tmp_path / "events")
+    os.makedirs(log_dir)
+    script = RUNNER.format(repo=REPO, log_dir=log_dir, data=hot_dir)
+    subprocess.run([sys.executable, "-c", script], check=True, timeout=600, capture_output=True)
+    per_stage = _records_per_task(log_dir)
+    assert per_stage
+    for stage, records in per_stage.items():
+        if len(records) < 4 or sum(records) < 500:
+            continue  # single-task stages and final stages over a few dozen keys
+        mean = sum(records) / len(records)
+        assert max(records) <= 2 * mean, (stage, records)
