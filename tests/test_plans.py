@@ -119,3 +119,26 @@ def test_current_ratings_hash_aggregate_after_one_shuffle(spark, small_dir):
     text = plan(ratings.latest_ratings(rating_rows))
     assert "SortAggregate" not in text and "Window" not in text
     assert text.count("+- Exchange") == 1
+
+
+def test_distinct_counts_are_two_level_without_expand(spark, small_dir):
+    for query in (ratings.user_rating_summary, ratings.ratings_per_year):
+        text = plan(query(spark, small_dir))
+        assert "Expand" not in text
+        assert "SortAggregate" not in text
+
+
+def test_join_back_broadcasts_the_yearly_maxima(spark, small_dir):
+    text = plan(popularity.q4_popularity_join_back(spark, small_dir))
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
+
+
+def test_catalogue_dedup_shuffle_is_reused_by_the_join(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(genres.genre_rating_stats(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text
+    assert text.count("+- Exchange") == 3  # ratings by movie, tags by movie, totals by genre
