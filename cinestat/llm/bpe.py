@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding.
 
 A text is cut at its special tokens, then into short words by the vocabulary's pattern, and each
-word's bytes are merged pair by pair in the order of the vocabulary's merge list. A word is held as
-contiguous arrays of its parts and of the ranks of adjacent pairs: scan for the smallest rank, delete
-the boundary between its parts, refresh the ranks beside it. That is quadratic, so words beyond
-``SHORT_WORD`` bytes keep their pairs in a heap instead; both give the same parts.
+word's bytes are merged pair by pair in the order of the vocabulary's merge list. A short word is a
+row of its parts beside a row of the ranks of adjacent pairs: scan for the smallest rank, delete the
+boundary between its parts, refresh the ranks on either side. All new words of a batch do this step
+together as numpy rows. The scans are quadratic in a word's length, so words beyond ``SHORT_WORD``
+bytes keep their pairs in a heap instead; both give the same parts.
 
 Vocabularies are ``tokenizers`` JSON files of byte-level BPE models. The driver reads the file once
 and broadcasts it (50,000 merges are about 3 MB), so executors need no access to it.
@@ -20,12 +21,15 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from cinestat.llm.expressions import text_or_empty
+from cinestat.llm.word_hashes import text_chunks
 from cinestat.sources import read_table
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -34,9 +38,9 @@ INNER_SPACE = re.compile(r" (?:\s|\Z)")
 SHORT_WORD = 64
 # Encoded words a task remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 500_000
-# Characters of text that are encoded between two batches of results.
-BATCH_CHARS = 4_000_000
-NO_RANK = 1 << 60
+# Bytes of text that are encoded together.
+BATCH_BYTES = 4 << 20
+NO_RANK = (1 << 31) - 1
 
 
 def byte_characters() -> dict[str, int]:
@@ -82,20 +86,61 @@ def read_vocabulary(path: str) -> Vocabulary:
     )
 
 
-def merge_short(word: bytes, vocabulary: Vocabulary) -> list[int]:
-    """Ids of the parts of ``word`` after all merges, by repeated scans of a rank array."""
-    rank, width, merged = vocabulary.ranks.get, len(vocabulary.tokens), vocabulary.merged
-    parts = [vocabulary.byte_ids[b] for b in word]
-    ranks = [rank(a * width + b, NO_RANK) for a, b in zip(parts, parts[1:])]
-    while ranks and (least := min(ranks)) != NO_RANK:
-        i = ranks.index(least)
-        parts[i] = merged[least]
-        del parts[i + 1], ranks[i]
-        if i < len(ranks):
-            ranks[i] = rank(parts[i] * width + parts[i + 1], NO_RANK)
-        if i:
-            ranks[i - 1] = rank(parts[i - 1] * width + parts[i], NO_RANK)
-    return parts
+class PairRanks:
+    """Ranks of many pairs of ids at once: a hash table that each lookup probes a few times."""
+
+    def __init__(self, vocabulary: Vocabulary, bits: int = 20):
+        self.width, self.shift = np.uint64(len(vocabulary.tokens)), np.uint64(64 - bits)
+        keys = np.fromiter(vocabulary.ranks, np.uint64, len(vocabulary.ranks))
+        self.keys = np.full((1 << bits) + len(keys), np.iinfo(np.uint64).max)
+        self.ranks = np.full(len(self.keys), NO_RANK, np.int32)
+        self.probes = 1
+        for slot, key, rank in zip(self.slots(keys).tolist(), keys.tolist(), vocabulary.ranks.values()):
+            first = slot
+            while self.ranks[slot] != NO_RANK:
+                slot += 1
+            self.keys[slot], self.ranks[slot] = key, rank
+            self.probes = max(self.probes, slot - first + 1)
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Ranks of the pairs; ``NO_RANK`` where they don't merge or an id is negative."""
+        keys = first.astype(np.uint64) * self.width + second.astype(np.uint64)
+        slots, found = self.slots(keys), np.full(keys.shape, NO_RANK, np.int32)
+        for probe in range(self.probes):
+            np.copyto(found, self.ranks[slots + probe], where=self.keys[slots + probe] == keys)
+        found[(first < 0) | (second < 0)] = NO_RANK
+        return found
+
+
+def merge_short(words: list[bytes], vocabulary: Vocabulary, pair_ranks: PairRanks) -> list[bytes]:
+    """Packed ids of ``words`` after all merges; the words' lengths should be alike."""
+    width, merged = max(map(len, words)) + 1, np.array(vocabulary.merged, np.int32)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    columns = np.arange(width)
+    data = np.frombuffer(b"".join(word.ljust(width, b"\0") for word in words), np.uint8).reshape(-1, width)
+    parts = np.where(columns < lengths[:, None], np.array(vocabulary.byte_ids, np.int32)[data], np.int32(-1))
+    ranks = np.full(parts.shape, NO_RANK, np.int32)
+    ranks[:, :-1] = pair_ranks.of(parts[:, :-1], parts[:, 1:])
+    result, rows = parts.copy(), np.arange(len(words))
+    while len(rows):
+        at = ranks.argmin(axis=1)
+        least = ranks[np.arange(len(rows)), at]
+        if (over := least == NO_RANK).any():
+            result[rows[over]] = parts[over]
+            rows, parts, ranks, at, least = (x[~over] for x in (rows, parts, ranks, at, least))
+        row = np.arange(len(rows))
+        parts[row, at] = merged[least]
+        # What lies behind the deleted boundary moves one place to the left; the last column is free.
+        moved = np.minimum(columns + (columns > at[:, None]), width - 1)
+        parts, ranks = np.take_along_axis(parts, moved, 1), np.take_along_axis(ranks, moved, 1)
+        ranks[row, at] = pair_ranks.of(parts[row, at], parts[row, at + 1])
+        row, at = row[at > 0], at[at > 0]
+        ranks[row, at - 1] = pair_ranks.of(parts[row, at - 1], parts[row, at])
+    packed, ends = result.astype("<u4").tobytes(), (result >= 0).sum(axis=1) * 4
+    return [packed[start : start + end] for start, end in zip(range(0, len(packed), 4 * width), ends.tolist())]
 
 
 def merge_long(word: bytes, vocabulary: Vocabulary) -> list[int]:
@@ -134,15 +179,32 @@ class Codec:
         self.words = regex.compile(WORD_PATTERN)
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, longest_first))) if longest_first else None
+        self.pair_ranks = PairRanks(vocabulary)
         self.remembered: dict[str, bytes] = {}
         self.remembered_runs: dict[str, bytes] = {}
 
+    def learn(self, texts: list[str]) -> None:
+        """Encode all new short words of ``texts`` together, for ``encode`` to find them."""
+        for memory in (self.remembered, self.remembered_runs):
+            if len(memory) >= REMEMBERED_WORDS:
+                memory.clear()
+        new_runs = {run for text in texts for run in text.split(" ")} - self.remembered_runs.keys()
+        runs = {run: self.words.findall(" " + run) for run in new_runs if len(run) < SHORT_WORD}
+        by_length: dict[int, list[tuple[str, bytes]]] = {}
+        for word in set(chain.from_iterable(runs.values())) - self.remembered.keys():
+            if len(data := word.encode()) <= SHORT_WORD:
+                by_length.setdefault(len(data) // 8, []).append((word, data))
+        for group in by_length.values():
+            names, data = zip(*group)
+            self.remembered.update(zip(names, merge_short(data, self.vocabulary, self.pair_ranks)))
+        for run, words in runs.items():
+            self.remembered_runs[run] = b"".join(map(self.encode_word, words))
+
     def encode_word(self, word: str) -> bytes:
         if (known := self.remembered.get(word)) is not None:
             return known
-        data = word.encode()
-        ids = (merge_short if len(data) <= SHORT_WORD else merge_long)(data, self.vocabulary)
-        return remember(self.remembered, word, struct.pack(f"<{len(ids)}I", *ids))
+        ids = merge_long(word.encode(), self.vocabulary)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_words(self, text: str) -> bytes:
         """Ids of a text without special tokens."""
@@ -157,10 +219,7 @@ class Codec:
             return self.encode_words(text)
         first, *runs = text.split(" ")
         known = self.remembered_runs.get
-        return self.encode_words(first) + b"".join([known(run) or self.encode_run(run) for run in runs])
-
-    def encode_run(self, run: str) -> bytes:
-        return remember(self.remembered_runs, run, self.encode_words(" " + run))
+        return self.encode_words(first) + b"".join([known(run) or self.encode_words(" " + run) for run in runs])
 
     def encode(self, text: str) -> bytes:
         if not self.special:
@@ -177,15 +236,6 @@ class Codec:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def remember(memory: dict[str, bytes], key: str, ids: bytes) -> bytes:
-    """Store ``ids`` in ``memory``, unless the key is long; a full memory is emptied first."""
-    if len(key) <= SHORT_WORD:
-        if len(memory) >= REMEMBERED_WORDS:
-            memory.clear()
-        memory[key] = ids
-    return ids
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True) -> DataFrame:
     """Encode every whole text of ``docs`` and decode the ids again.
 
@@ -211,14 +261,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True
             return len(ids) // 4, *digests, *[ids] * keep_ids
 
         for batch in batches:
-            keys, texts, start, found, chars = batch.column(0), batch.column(1), 0, [], 0
-            for i, text in enumerate(texts, 1):
-                found.append(row(text := text.as_py()))
-                chars += len(text)
-                if chars >= BATCH_CHARS or i == len(texts):
-                    columns = [pa.array(column) for column in zip(*found)]
-                    yield pa.RecordBatch.from_arrays([keys.slice(start, len(found)), *columns], names=names)
-                    start, found, chars = i, [], 0
+            for first, texts in text_chunks(batch.column(1), BATCH_BYTES):
+                texts = texts.to_pylist()
+                codec.learn(texts)
+                columns = [pa.array(column) for column in zip(*map(row, texts))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *columns], names=names)
 
     return rows.mapInArrow(encode, ", ".join(f"{n} {t}" for n, t in zip(names, types)))
 
