@@ -243,7 +243,7 @@ def verified_links(docs: DataFrame, family_of: DataFrame) -> DataFrame:
     grouped = large.select("doc_id", "family", "blocks").join(component_of, F.col("doc_id") == F.col("id"), "left")
     grouped = materialize(grouped.select("doc_id", "family", F.coalesce("component", "doc_id").alias("component")))
     counts = grouped.groupBy("family", "component").agg(F.count("*").alias("size"))
-    bulk = materialize(counts.groupBy("family").agg(F.max_by("component", F.struct("size", "component")).alias("bulk")))
+    bulk, _ = broadcast_if_small(materialize(counts.groupBy("family").agg(F.max_by("component", F.struct("size", "component")).alias("bulk"))))
     rest = grouped.join(bulk, "family").filter("component <> bulk").select("doc_id", "family")
     rest_counts = rest.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("rest_blocks"))
     rest_sizes, _ = broadcast_if_small(materialize(rest_counts))
