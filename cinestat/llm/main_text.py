@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from cinestat.llm.urls import url_host, url_path
 from cinestat.operators.joins import broadcast_if_small
@@ -34,6 +34,9 @@ FRAME_WORDS = {
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
 
+# Reference pages whose lines are sent to every task; with more, they are joined by shuffles.
+MAX_BROADCAST_FRAMES = 20_000
+
 ARTICLE, OPEN, FRAME = "article", "open", "frame"
 
 
@@ -116,26 +119,25 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
-def article_text(html: str, neighbour: str | None) -> str:
-    """The article's blocks and those outside of frame elements that ``neighbour`` does not share.
+def article_text(html: str, neighbour: list[str]) -> str:
+    """The article's blocks and those outside of frame elements that are no lines of ``neighbour``.
 
-    A page without an article that shares all its lines is a copy of ``neighbour``; they stay.
+    A page without an article that shares all its lines is a copy of its neighbour; they stay.
     """
     lines = page_lines(html)
     outside = [i for i, (part, _) in enumerate(lines) if part != ARTICLE]
-    shared = {outside[k] for k in shared_lines([lines[i][1] for i in outside], list(frame_of(neighbour or "")))}
+    shared = {outside[k] for k in shared_lines([lines[i][1] for i in outside], neighbour)}
     kept = [text for i, (part, text) in enumerate(lines) if part == ARTICLE or part == OPEN and i not in shared]
     return "\n".join(kept or [text for part, text in lines if part == OPEN])
 
 
-@lru_cache(maxsize=64)
-def frame_of(html: str) -> tuple[str, ...]:
-    """Lines of a page outside of its article."""
-    return tuple(text for part, text in page_lines(html) if part != ARTICLE)
+@F.arrow_udf(ArrayType(StringType()))
+def lines_outside_article(html: pa.Array) -> pa.Array:
+    return pa.array([[text for part, text in page_lines(h) if part != ARTICLE] for h in html.to_pylist()], pa.list_(pa.string()))
 
 
 def pair_by_url(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``html`` and ``neighbour``, the html of a page with a near URL.
+    """``page_id``, ``url``, ``html`` and ``neighbour``, the lines outside of the article of a near page.
 
     A folder's pages are all compared with its page of the smallest id, and that one with the page of
     the largest; a page alone in its folder with the host's. So each folder and host needs two pages.
@@ -149,7 +151,8 @@ def pair_by_url(pages: DataFrame) -> DataFrame:
     references = materialize(folders.join(hosts, "host"))
     ids = references.select(F.explode(F.array("near_first", "near_last", "far_first", "far_last")).alias("page_id")).distinct()
     reference_ids, _ = broadcast_if_small(ids)
-    frames = materialize(keyed.join(reference_ids, "page_id", "left_semi").select(F.col("page_id").alias("neighbour_id"), F.col("html").alias("neighbour")).dropDuplicates(["neighbour_id"]))
+    near = keyed.join(reference_ids, "page_id", "left_semi").select(F.col("page_id").alias("neighbour_id"), lines_outside_article("html").alias("neighbour"))
+    frames, _ = broadcast_if_small(materialize(near.dropDuplicates(["neighbour_id"])), MAX_BROADCAST_FRAMES)
     places, _ = broadcast_if_small(references)
     other = F.coalesce(*(F.when(F.col(c) != F.col("page_id"), F.col(c)) for c in ("near_first", "near_last", "far_first", "far_last")))
     placed = keyed.join(places, ["host", "folder"], "left").select("page_id", "url", "html", other.alias("neighbour_id"))
@@ -166,7 +169,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for html, neighbours in batches:
-            yield pa.array([article_text(a.as_py(), b.as_py()) for a, b in zip(html, neighbours)], pa.string())
+            yield pa.array([article_text(a.as_py(), b.as_py() or []) for a, b in zip(html, neighbours)], pa.string())
 
     texts = pair_by_url(pages).select("page_id", "url", extract("html", "neighbour").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
