@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# What the text of a number may hold.
+NUMBER_CHARACTERS = "0123456789+-.eE \t"
 SECONDS_PER_DAY = 86400
 
 
@@ -50,11 +52,12 @@ def is_blank(c: str | Column) -> Column:
 def to_number(c: str | Column, data_type: str | DataType) -> Column:
     """Parse field text as a number, ignoring surrounding white space; anything else is NULL.
 
-    ``try_cast`` accepts only plain numbers of the target type ("4.0" is not a bigint, "12k"
-    and "n/a" are nothing) and returns NULL instead of raising under ANSI mode. Missing, empty
-    and all-space fields are NULL too, so blank fields need no separate test.
+    Only digits, signs, a decimal point and an exponent make a number: "12k", "NaN", "inf", "4.5f"
+    and "0x1p3" are nothing, though a cast alone would accept most of them. "4.0" is not a bigint.
+    Missing, empty and all-space fields are NULL too, so blank fields need no separate test.
     """
-    return _col(c).try_cast(data_type)
+    plain = F.translate(_col(c), NUMBER_CHARACTERS, "") == ""
+    return F.when(plain, _col(c).try_cast(data_type))
 
 
 def utc_date(epoch_seconds: str | Column) -> Column:

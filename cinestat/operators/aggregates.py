@@ -19,10 +19,10 @@ def top_one(df: DataFrame, order: list[Column]) -> DataFrame:
     return df.orderBy(*order).limit(1)
 
 
-def best_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per distinct ``keys``: the first under ``order`` (ties broken by ``order`` only)."""
+def best_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int = 1) -> DataFrame:
+    """The first ``k`` rows per distinct ``keys`` under ``order`` (ties broken by ``order`` only)."""
     window = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_pos", F.row_number().over(window)).where(F.col("_pos") == 1).drop("_pos")
+    return df.withColumn("_pos", F.row_number().over(window)).where(F.col("_pos") <= k).drop("_pos")
 
 
 def ranked_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -164,8 +164,10 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     per_pair = ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
         F.count("rating").alias("rated"), F.sum("rating").alias("total")
     )
+    # A plain distinct leaves the join its own shuffles, so Spark can split a hot movie's ratings.
+    tags = genres.where(F.col("movie_genre").isNotNull()).select("movie_id", "movie_genre").distinct()
     per_tag = (
-        per_pair.join(distinct_tags(genres), "movie_id")
+        per_pair.join(tags, "movie_id")
         .groupBy("user_id", "movie_genre")
         .agg(F.sum("rated").alias("rating_count"), F.sum("total").alias("total"))
     )

@@ -13,16 +13,28 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from cinestat.functions.cleaning import to_number
 from cinestat.functions.cleaning import is_blank, strip_cr
 from cinestat.schemas import MOVIES, RATINGS, RAW_SOURCES
 from cinestat.session import new_output_dir, path_exists
-from cinestat.sources.csv import parse_csv_lines, read_csv
+from cinestat.sources.csv import parse_csv_lines, split_csv_lines
 from cinestat.sources.sinks import write_new_parquet
 from cinestat.sources.tables import read_lines
 from cinestat.sources.text import field_columns, split_fields
 
 
+# Target table name -> name of its CSV file in a raw drop.
+CSV_FILES = {
+    "movies": "movies.csv",
+    "ratings": "ratings.csv",
+    "genres": "movie_genres.csv",
+    "employees": "employeesR.csv",
+    "departments": "departmentsR.csv",
+}
+
+
 def convert_lines(spark: SparkSession, lines: DataFrame, table: str, target: str) -> DataFrame:
     """Parse CSV ``lines`` as table ``table`` (movies, ratings, genres, employees, departments),
     write them to ``target`` and return the written table."""
@@ -31,17 +43,39 @@ def convert_lines(spark: SparkSession, lines: DataFrame, table: str, target: str
     return spark.read.parquet(target)
 
 
-def convert_csv_files(spark: SparkSession, sources: dict[str, str], target_dir: str) -> dict[str, str]:
-    """Convert headerless CSV files (table name -> path) into Parquet tables under ``target_dir``.
+def convert_csv_files(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Convert the headerless CSV files of folder ``data_dir`` (``CSV_FILES``) into Parquet tables
+    below ``target``, and report the number fields that became NULL.
 
-    Nothing is written if any target already exists. Returns table name -> written path.
+    One row per number column: the rows written, those whose field is missing or blank, and those
+    whose field holds other text that is no number. Lines follow the rules of the line tables. Nothing
+    is written if any target table already exists.
     """
-    targets = {name: f"{target_dir.rstrip('/')}/{name}" for name in sources}
+    targets = {name: f"{target.rstrip('/')}/{name}" for name in CSV_FILES}
     _refuse_existing(spark, targets)
-    for name, path in sources.items():
+    reports = []
+    for name, file in CSV_FILES.items():
         schema, _ = RAW_SOURCES[name]
-        write_new_parquet(read_csv(spark, path, schema), targets[name])
-    return targets
+        lines = spark.read.text(f"{data_dir.rstrip('/')}/{file}", lineSep="\n").withColumnRenamed("value", "line")
+        convert_lines(spark, lines, name, targets[name])
+        counts = [F.count(F.lit(1)).alias("row_count")]
+        numbers = [f for f in schema.fields if not isinstance(f.dataType, StringType)]
+        for field in numbers:
+            blank = ~F.coalesce(F.col(field.name), F.lit("")).rlike(r"\S")
+            unreadable = ~blank & to_number(field.name, field.dataType).isNull()
+            counts.append(F.struct(F.count_if(blank).alias("missing"), F.count_if(unreadable).alias("unreadable")).alias(field.name))
+        rows = F.array(*(F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("n")) for f in numbers))
+        report = split_csv_lines(lines, schema).agg(*counts).select("row_count", F.explode(rows).alias("r"))
+        reports.append(
+            report.select(
+                F.lit(name).alias("table_name"),
+                "r.column_name",
+                "row_count",
+                F.col("r.n.missing").alias("missing_count"),
+                F.col("r.n.unreadable").alias("unreadable_count"),
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
 
 
 def _refuse_existing(spark: SparkSession, targets: dict[str, str]) -> None:

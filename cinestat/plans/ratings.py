@@ -15,7 +15,7 @@ from cinestat.functions.cleaning import utc_year
 from cinestat.operators.aggregates import ranked_top
 from cinestat.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from cinestat.plans.common import one_row_per_movie, tables
-from cinestat.session import new_output_dir
+from cinestat.session import materialize, new_output_dir
 from cinestat.sources.sinks import write_new_parquet
 
 # A title shared by many catalogue entries (remakes), used as the default title parameter.
@@ -215,16 +215,17 @@ LIMIT 10
 def duplicate_ratings_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rating rows occurring more than once, with their number of copies.
 
-    One aggregation over all four columns (NULL ratings equal) yields the de-duplicated ratings
-    table, written with each row once and its ``copies`` count; the report is read back from it.
+    One aggregation over all four columns (NULL ratings equal) yields both the de-duplicated ratings
+    table, written with each row once and the columns of ``ratings``, and the report.
     """
     (ratings,) = tables(spark, data_dir, "ratings")
     target = target or new_output_dir(spark, "ratings_deduplicated")
     counted = ratings.groupBy("user_id", "movie_id", "rating", "rated_at").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    write_new_parquet(counted, target)
-    return spark.read.parquet(target).where(F.col("copies") >= 2)
+    counted = materialize(counted)
+    write_new_parquet(counted.select(*ratings.columns), target)
+    return counted.where(F.col("copies") >= 2)
 
 
 DUPLICATE_RATINGS_REPORT_SQL = """
@@ -358,8 +359,9 @@ def rating_orphans_check(spark: SparkSession, data_dir: str, target: str | None
     orphan_ids = ratings.select("movie_id").distinct().join(
         movies.select("movie_id").distinct(), "movie_id", "left_anti"
     )
-    orphan_ids, _ = broadcast_if_small(orphan_ids)
-    write_new_parquet(ratings.join(orphan_ids, "movie_id", "left_semi"), target)
+    # Read from a table, a long list of ids leaves Spark free to split a hot id's ratings.
+    orphan_ids, _ = broadcast_if_small(materialize(orphan_ids))
+    write_new_parquet(ratings.join(orphan_ids, "movie_id", "left_semi").select(*ratings.columns), target)
     return spark.read.parquet(target).groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_rows"))
 
 
@@ -370,30 +372,16 @@ GROUP BY movie_id
 """
 
 
-def approx_distinct_raters_per_movie(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Estimated distinct raters per movie: a HyperLogLog++ sketch, exact for small movies.
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct raters per movie from one HyperLogLog sketch each.
 
-    Sketches (relative sd ``rsd``) merge across tasks, so a hot movie's raters are never gathered
-    in one place. Spark's sketch has no sparse mode, so for a few dozen raters a single hash
-    collision is already a large relative error; movies whose estimate is under ``exact_below``
-    are therefore counted exactly from their distinct (movie, user) pairs, a shuffle bounded by
-    ``exact_below`` rows per such movie.
+    Sketches merge across tasks, so a hot movie's raters are never gathered in one place, and one
+    starts as a short list of hashes, so a movie with few raters costs little and is counted almost
+    exactly. The relative error for popular movies is about 0.8%.
     """
     (ratings,) = tables(spark, data_dir, "ratings")
-    estimates = ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small, _ = broadcast_if_small(estimates.where(F.col("estimate") < exact_below).select("movie_id"))
-    exact = (
-        ratings.join(small, "movie_id", "left_semi")
-        .select("movie_id", "user_id")
-        .distinct()
-        .groupBy("movie_id")
-        .agg(F.count("user_id").alias("exact"))
-    )
-    return estimates.join(exact, "movie_id", "left").select(
-        "movie_id", F.coalesce("exact", "estimate").alias("approx_raters")
-    )
+    sketch = F.hll_sketch_agg("user_id", F.lit(log2_buckets))
+    return ratings.groupBy("movie_id").agg(F.hll_sketch_estimate(sketch).alias("approx_raters"))
 
 
 def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

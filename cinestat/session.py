@@ -6,7 +6,6 @@ folder, each run into a fresh sub-folder, so reruns never collide and nothing is
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Read from the session (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
-    A local-mode session without one gets a private temporary folder; a cluster session without
-    one is an error, since a machine-local folder would not survive the loss of an executor.
+    Read from the session (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``). A session
+    without one uses a sub-folder of its warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cinestat-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:

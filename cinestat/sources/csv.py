@@ -43,17 +43,21 @@ def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
     return fields.select(*columns)
 
 
-def parse_csv_lines(lines: DataFrame, schema: StructType, line_col: str = "line") -> DataFrame:
-    """Parse a DataFrame of CSV lines (one line per row) into typed rows of ``schema``."""
+def split_csv_lines(lines: DataFrame, schema: StructType, line_col: str = "line") -> DataFrame:
+    """The fields of CSV lines (one line per row) as text, named as in ``schema``."""
     text_schema = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
     line = strip_cr(F.col(line_col))
-    parsed = (
+    return (
         lines.select(line.alias("_line"))
         .where(F.col("_line") != "")
         .select(F.from_csv(F.col("_line"), text_schema, CSV_OPTIONS).alias("_fields"))
         .select("_fields.*")
     )
-    return _typed(parsed, schema)
+
+
+def parse_csv_lines(lines: DataFrame, schema: StructType, line_col: str = "line") -> DataFrame:
+    """Parse a DataFrame of CSV lines (one line per row) into typed rows of ``schema``."""
+    return _typed(split_csv_lines(lines, schema, line_col), schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -2,8 +2,8 @@
 validating ingest of raw rating lines.
 
 Each job keeps its progress (source offsets and aggregation state) in a checkpoint folder, so a
-stopped job resumes where it stopped. Each attempt at a micro-batch writes a new folder
-``batch_id=N/attempt=<id>``; nothing is overwritten or removed. Readers take exactly one
+stopped job resumes where it stopped. The statistics' attempts at a micro-batch each write a new
+folder ``batch_id=N/attempt=<id>``; nothing is overwritten or removed. Readers take exactly one
 committed attempt (one with a ``_SUCCESS`` marker) per batch, so a batch replayed after a
 failure is counted once however many attempts it took.
 
@@ -20,19 +20,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestat.functions.cleaning import is_blank, strip_cr, to_number
+from cinestat.functions.cleaning import day_start, is_blank, strip_cr, to_number
 from cinestat.operators.aggregates import best_per_group
 from cinestat.schemas import LINES, RATINGS
 from cinestat.session import new_output_dir
 from cinestat.sources.tables import table_path
 
-# Rows may arrive this many days after newer rows and must still count in their own day.
-LATE_DAYS = 45
-
-
 def stream_source(data_dir: str, name: str) -> str:
-    """A streaming path for table ``name``: a glob, so a single-file table can also be streamed."""
-    return table_path(data_dir, name) + "*"
+    """A streaming path for table ``name``: a pattern for just that name, since a stream's source must
+    be a folder or a pattern and a table may be a single file."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -116,23 +114,16 @@ def streaming_movie_rating_stats(
     )
 
 
-def daily_counts_stream(ratings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    """Rows, non-NULL ratings and rating sum per UTC day of rating time, on event time.
+def daily_counts_stream(ratings: DataFrame) -> DataFrame:
+    """Rows, non-NULL ratings and rating sum per UTC day of rating time.
 
-    The watermark keeps each day's state until ``late_days`` after the newest rating seen,
-    so rows arriving up to that late still count in their own day.
+    The state is one row per calendar day, so days are never closed and a row counts in its own day
+    however late it arrives.
     """
-    events = ratings.withColumn("event_time", F.timestamp_seconds("rated_at"))
-    events = events.withWatermark("event_time", f"{late_days} days")
-    return events.groupBy(F.window("event_time", "1 day")).agg(
+    return ratings.groupBy(day_start("rated_at").alias("day_start")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count("rating").alias("rating_count"),
         F.sum("rating").alias("rating_sum"),
-    ).select(
-        F.col("window.start").cast("long").alias("day_start"),
-        "row_count",
-        "rating_count",
-        "rating_sum",
     )
 
 
@@ -141,7 +132,6 @@ def streaming_daily_rating_counts(
     data_dir: str,
     output: str | None = None,
     source: str | None = None,
-    late_days: int = LATE_DAYS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rows and ratings per UTC day while ratings arrive, late rows included.
@@ -156,7 +146,7 @@ def streaming_daily_rating_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_attempt(batch, updates, batch_id)
 
-    _run(daily_counts_stream(ratings, late_days), "update", write, f"{output}/checkpoint")
+    _run(daily_counts_stream(ratings), "update", write, f"{output}/checkpoint")
     emitted = _read_batches(
         spark, updates, "day_start bigint, row_count bigint, rating_count bigint, rating_sum double, batch_id int"
     )
@@ -202,29 +192,35 @@ def streaming_rating_lines_ingest(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Ingest arriving rating lines: valid rows to a Parquet ratings table, the rest, unchanged,
-    to a quarantine table. Returns the ratings table."""
+    """Ingest arriving rating lines: valid rows to a Parquet ratings table, the rest, unchanged, to a
+    quarantine table. Returns the ratings table.
+
+    Each table has a stream of its own with Spark's file sink, which lists the files of finished
+    batches beside the data, so any reader of the folder finds every line once.
+    """
     output = output or new_output_dir(spark, "stream_rating_lines_ingest")
-    ratings_root, quarantine_root = f"{output}/ratings", f"{output}/quarantine"
     lines = read_stream(spark, source or stream_source(data_dir, "rating_lines"), LINES, max_files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        checked = validated_rating_lines(batch).persist()
-        try:
-            valid = checked.where("valid").select("user_id", "movie_id", "rating", "rated_at")
-            _write_attempt(valid, ratings_root, batch_id)
-            _write_attempt(checked.where(~F.col("valid")).select("line"), quarantine_root, batch_id)
-        finally:
-            checked.unpersist()
-
-    _run(lines, "append", write, f"{output}/checkpoint")
-    schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint, batch_id int"
-    return _read_batches(spark, ratings_root, schema).drop("batch_id")
+    checked = validated_rating_lines(lines)
+    streams = {
+        "ratings": checked.where("valid").select("user_id", "movie_id", "rating", "rated_at"),
+        "quarantine": checked.where(~F.col("valid")).select("line"),
+    }
+    running = [
+        stream.writeStream.format("parquet")
+        .option("path", f"{output}/{name}")
+        .option("checkpointLocation", f"{output}/checkpoint-{name}")
+        .trigger(availableNow=True)
+        .start()
+        for name, stream in streams.items()
+    ]
+    for query in running:
+        query.awaitTermination()
+    return spark.read.schema("user_id bigint, movie_id bigint, rating double, rated_at bigint").parquet(f"{output}/ratings")
 
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines a ``streaming_rating_lines_ingest`` run at ``output`` set aside."""
-    return _read_batches(spark, f"{output}/quarantine", "line string, batch_id int").drop("batch_id")
+    return spark.read.schema("line string").parquet(f"{output}/quarantine")
 
 
 STREAMING_MOVIE_RATING_STATS_SQL = """

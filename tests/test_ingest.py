@@ -8,6 +8,10 @@ import re
 
 import pytest
 
+from cinestat.__main__ import main
+from cinestat.schemas import RATINGS
+from cinestat.sources import parse_csv_lines
+from cinestat.streaming.ratings import validated_rating_lines
 from cinestat.plans import ingest, jobs, popularity, profit, ratings, revenue
 from cinestat.schemas import RAW_SOURCES
 from cinestat.sources.tables import read_lines
@@ -96,13 +100,37 @@ def test_csv_to_parquet_all_writes_nothing_if_a_target_exists(spark, scratch, sm
     assert sorted(os.listdir(scratch)) == ["ratings"]
 
 
-def test_convert_csv_files_reads_real_files(spark, scratch):
-    source = os.path.join(scratch, "departments.csv")
-    with open(source, "w", encoding="utf-8") as handle:
-        handle.write('1,Accounts\r\n2,"Legal, Contracts"\n\nx,Broken\n3\n')
-    written = ingest.convert_csv_files(spark, {"departments": source}, os.path.join(scratch, "out"))
-    rows = spark.read.parquet(written["departments"]).collect()
-    assert_rows_equal(rows, [(1, "Accounts"), (2, "Legal, Contracts"), (None, "Broken"), (3, None)])
+def test_convert_csv_files_as_a_command(scratch, spark):
+    # Made-up file contents with deliberate faults.
+    files = {
+        "movies.csv": "1,Heat,Cops,1995,170,60,187,7.5\n2,Odd,,n/a,,0x1p3,NaN,inf\n",
+        "ratings.csv": "1,1,4.5f,1000\n1,1,4.5,1000\n   \n",
+        "movie_genres.csv": "1,Drama\n",
+        "employeesR.csv": "1,Ann,12k\n",
+        "departmentsR.csv": '1,Accounts\r\n2,"Legal, Contracts"\n\nx,Broken\n3\n',
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as handle:
+            handle.write(text)
+    target, report = os.path.join(scratch, "tables"), os.path.join(scratch, "report")
+    main(["ingest.convert_csv_files", "--data", scratch, "--out", report, "--param", f"target={target}"])
+    departments = spark.read.parquet(os.path.join(target, "departments")).collect()
+    assert_rows_equal(departments, [(1, "Accounts"), (2, "Legal, Contracts"), (None, "Broken"), (3, None)])
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in spark.read.parquet(report).collect()}
+    assert len(found) == 14
+    assert found["movies", "movie_release"] == (2, 0, 1)
+    assert found["movies", "movie_duration"] == (2, 1, 0)
+    assert found["movies", "movie_popularity"] == found["movies", "movie_revenue"] == (2, 0, 1)
+    assert found["ratings", "rating"] == (3, 1, 1)
+    with pytest.raises(FileExistsError):
+        ingest.convert_csv_files(spark, scratch, target)
+
+
+@pytest.mark.parametrize("text", ["NaN", "inf", "4.5f", "4d", "0x1p3"])
+def test_only_plain_numbers_are_numbers(spark, text):
+    line = spark.createDataFrame([(f"1,2,{text},3",)], "line string")
+    assert parse_csv_lines(line, RATINGS).first().rating is None
+    assert not validated_rating_lines(line).first().valid
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

@@ -50,7 +50,7 @@ def test_daily_counts_keep_late_rows(spark, scratch):
     day = 86400
     base = 1_600_000_000 - 1_600_000_000 % day
     newer = [(1, 1, 4.0, base + 50 * day), (2, 1, None, base + 50 * day + 10)]
-    late = [(3, 2, 3.0, base + 6 * day), (3, 2, 3.0, base + 6 * day)]  # 44 days older than seen rows
+    late = [(3, 2, 3.0, base - 150 * day), (3, 2, 3.0, base - 150 * day)]  # 200 days older than seen rows
     landing = os.path.join(scratch, "landing")
     spark.createDataFrame(newer, schema).coalesce(1).write.parquet(os.path.join(landing, "a"))
     out = os.path.join(scratch, "out")
@@ -59,7 +59,7 @@ def test_daily_counts_keep_late_rows(spark, scratch):
     result = streaming.streaming_daily_rating_counts(spark, "", output=out, source=os.path.join(landing, "*"))
     assert_rows_equal(
         result.collect(),
-        [(base + 50 * day, 2, 1, 4.0), (base + 6 * day, 2, 2, 3.0)],
+        [(base + 50 * day, 2, 1, 4.0), (base - 150 * day, 2, 2, 3.0)],
     )
 
 
@@ -99,6 +99,17 @@ def test_rating_lines_ingest_splits_valid_and_quarantined(spark, scratch):
     assert rerun.count() == 5
 
 
+def test_a_batch_cut_off_before_its_commit_is_written_once(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    spark.createDataFrame([("1,10,4.5,1000",)], "line string").coalesce(1).write.parquet(landing)
+    streaming.streaming_rating_lines_ingest(spark, "", output=out, source=landing)
+    # As after a stop between writing a batch and noting it as done.
+    os.remove(os.path.join(out, "checkpoint-ratings", "commits", "0"))
+    os.remove(os.path.join(out, "checkpoint-ratings", "commits", ".0.crc"))
+    streaming.streaming_rating_lines_ingest(spark, "", output=out, source=landing)
+    assert_rows_equal(spark.read.parquet(os.path.join(out, "ratings")).collect(), [(1, 10, 4.5, 1000)])
+
+
 def test_a_replayed_batch_is_read_once(spark, scratch):
     root = os.path.join(scratch, "updates")
     rows = spark.createDataFrame([(1, 2)], "movie_id bigint, n bigint")
