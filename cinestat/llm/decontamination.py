@@ -9,7 +9,7 @@ whatever order its parts stand.
 Texts never leave their partition. The benchmark is broadcast in blocks of at most ``BLOCK_ITEMS``
 items; a larger one is compared block by block.
 
-Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
+Words are runs of digits, letters and non-ASCII characters, in lower case.
 """
 
 from __future__ import annotations
@@ -153,13 +153,13 @@ def leaks_of(text: Column, benchmark: DataFrame) -> Column:
 
     Items without words, or without an ``item_id``, are left out; repeated items count once.
     """
-    items = benchmark.select("item_id", "text").filter("item_id IS NOT NULL AND text IS NOT NULL").distinct()
+    items = benchmark.select("item_id", F.lower("text").alias("text")).filter("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     blocks: list[list[tuple[int, str]]] = [[]]
     for item in items.orderBy("item_id", "text").toLocalIterator():
         if len(blocks[-1]) == BLOCK_ITEMS:
             blocks.append([])
         blocks[-1].append(tuple(item))
-    return F.concat(*(leak_finder(block)(text_or_empty(text)) for block in blocks))
+    return F.concat(*(leak_finder(block)(F.lower(text_or_empty(text))) for block in blocks))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

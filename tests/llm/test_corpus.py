@@ -63,7 +63,7 @@ def test_license_phrases_and_notices(spark, odd_docs):
     assert (found.n_base, found.first_word, found.last_word, found.labels) == (3, 0, 8, "cc-by,gpl,gpl-3.0")
 
 
-def test_bpe_equals_the_reference_tokenizer(spark, odd_docs):
+def test_bpe_equals_the_tokenizers_library(spark, odd_docs):
     file = bpe.default_tokenizer_file()
     reference, vocabulary = Tokenizer.from_file(file), bpe.read_vocabulary(file)
     for row in bpe.encode_documents(odd_docs, file).collect():
@@ -81,10 +81,10 @@ def test_bpe_equals_the_reference_tokenizer(spark, odd_docs):
 
 
 def test_leaks_are_found_whole_and_reordered(spark, odd_docs):
-    item, other = prose(5, 40), prose(6, 40)
+    item, other = [f"é{word}" for word in prose(5, 40)], prose(6, 40)
     texts = {1: prose(7) + item + prose(8), 2: prose(9) + item[20:] + prose(10, 9) + item[:20], 3: prose(11), 4: prose(12) + item[:12]}
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id bigint, text string")
-    benchmark = spark.createDataFrame([(1, " ".join(item).title()), (2, " ".join(other)), (3, "too short"), (4, None)], "item_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item).upper()), (2, " ".join(other)), (3, "too short"), (4, None)], "item_id bigint, text string")
     found = {(r.doc_id, r.item_id, r.tiles, r.coverage) for r in decontamination.find_leaks(docs, benchmark).collect()}
     assert found == {(1, 1, 1, 1.0), (2, 1, 2, 1.0)}
     assert {r.doc_id for r in decontamination.drop_leaking_documents(docs, benchmark).collect()} == {3, 4}
