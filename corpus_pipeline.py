@@ -19,7 +19,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def apply_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality model finds good; it learns from all labelled documents."""
+    """Documents that the quality model finds good; it learns from the labelled ones of the whole collection."""
     trees = quality_model.train_quality_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return quality_model.keep_quality_documents(docs, trees)
 
