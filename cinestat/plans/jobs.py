@@ -15,7 +15,7 @@ from cinestat.functions.formatting import plain_float_text, quoted_text, tuple_t
 from cinestat.operators.joins import join_with_strategy
 from cinestat.plans.ingest import split_ratings
 from cinestat.plans.popularity import most_popular
-from cinestat.plans.profit import profit_per_movie
+from cinestat.plans.profit import profit_rows
 from cinestat.plans.ratings import (
     DEFAULT_TITLE,
     rating_stats_for_title,
@@ -44,7 +44,7 @@ def _split(spark: SparkSession, data_dir: str, lines: str, schema) -> DataFrame:
 def q1_profit_text_job(spark: SparkSession, data_dir: str, after: int = 1995, target: str | None = None) -> DataFrame:
     """(year, profit) per qualifying raw movie line, written one '(year, profit)' line each."""
     movies = _split(spark, data_dir, "movie_lines", MOVIES)
-    result = profit_per_movie(movies, after)
+    result = profit_rows(movies, after)
     text = tuple_text("release_year", "profit")
     return _text_result(spark, result, text, ["release_year", "profit"], target, "q1_profit_text")
 

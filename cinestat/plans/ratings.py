@@ -54,7 +54,7 @@ def rating_stats_pooled(movies: DataFrame, ratings: DataFrame, title: str) -> Da
     id, so no pair is materialised. It is attached to each matching movies row as a scalar
     subquery: the pooled value is computed once and read by every task.
     """
-    matches = movies.where(F.col("movie_name") == title).select("movie_id")
+    matches = materialize(movies.where(F.col("movie_name") == title).select("movie_id"))
     copies = matches.groupBy("movie_id").agg(F.count(F.lit(1)).alias("copies"))
     copies_b, _ = broadcast_if_small(copies)
     per_id = ratings.join(copies_b, "movie_id").groupBy("movie_id", "copies").agg(

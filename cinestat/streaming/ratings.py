@@ -5,7 +5,8 @@ Each job keeps its progress (source offsets and aggregation state) in a checkpoi
 stopped job resumes where it stopped. The statistics' attempts at a micro-batch each write a new
 folder ``batch_id=N/attempt=<id>``; nothing is overwritten or removed. Readers take exactly one
 committed attempt (one with a ``_SUCCESS`` marker) per batch, so a batch replayed after a
-failure is counted once however many attempts it took.
+failure is counted once however many attempts it took. Every run folds its batches into a snapshot
+of the current values, and later runs read that snapshot and the batches after it.
 
 The query functions run the stream until all available input is processed
 (``Trigger.AvailableNow``) and return the resulting table; pass the same ``output`` folder
@@ -56,8 +57,8 @@ def _write_attempt(batch: DataFrame, root: str, batch_id: int) -> None:
     batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def committed_attempts(spark: SparkSession, root: str) -> list[str]:
-    """One committed attempt folder per batch below ``root`` (the first by name), in batch order."""
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """One committed attempt folder (the first by name) for each batch below ``root``."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/attempt=*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -69,16 +70,35 @@ def committed_attempts(spark: SparkSession, root: str) -> list[str]:
         path = attempt.toString()
         if batch_id not in chosen or path < chosen[batch_id]:
             chosen[batch_id] = path
-    return [chosen[b] for b in sorted(chosen)]
+    return chosen
 
 
-def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    paths = committed_attempts(spark, root)
+def _read_batches(spark: SparkSession, root: str, schema: str, after: int = -1) -> DataFrame:
+    """The rows of the batches below ``root`` with an id greater than ``after``."""
+    paths = [path for batch_id, path in committed_attempts(spark, root).items() if batch_id > after]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.option("basePath", root).parquet(*paths).drop("attempt")
 
 
+def current_values(spark: SparkSession, output: str, key: str, schema: str) -> DataFrame:
+    """The newest emission of every ``key``, from a snapshot that takes in the updates since the last one.
+
+    A snapshot is named after the last batch in it. Only the last snapshot and the batches after it are
+    read, so the work follows the keys and the new updates, not the age of the stream.
+    """
+    updates, snapshots = f"{output}/updates", f"{output}/snapshots"
+    folded = max(committed_attempts(spark, snapshots), default=-1)
+    newest = max(committed_attempts(spark, updates), default=-1)
+    if newest > folded:
+        known = _read_batches(spark, snapshots, schema, after=folded - 1)
+        changed = _read_batches(spark, updates, schema, after=folded)
+        current = best_per_group(known.unionByName(changed), [key], [F.desc("batch_id")])
+        _write_attempt(current.drop("batch_id"), snapshots, newest)
+        folded = newest
+    return _read_batches(spark, snapshots, schema, after=folded - 1)
+
+
 def movie_rating_stats_stream(ratings: DataFrame) -> DataFrame:
     """Running count and sum of non-NULL ratings per movie over a rating stream."""
     return ratings.groupBy("movie_id").agg(
@@ -107,8 +127,7 @@ def streaming_movie_rating_stats(
         _write_attempt(batch, updates, batch_id)
 
     _run(movie_rating_stats_stream(ratings), "update", write, f"{output}/checkpoint")
-    emitted = _read_batches(spark, updates, "movie_id bigint, rating_count bigint, rating_sum double, batch_id int")
-    current = best_per_group(emitted, ["movie_id"], [F.desc("batch_id")])
+    current = current_values(spark, output, "movie_id", "movie_id bigint, rating_count bigint, rating_sum double, batch_id int")
     return current.where(F.col("rating_count") > 0).select(
         "movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating")
     )
@@ -147,10 +166,8 @@ def streaming_daily_rating_counts(
         _write_attempt(batch, updates, batch_id)
 
     _run(daily_counts_stream(ratings), "update", write, f"{output}/checkpoint")
-    emitted = _read_batches(
-        spark, updates, "day_start bigint, row_count bigint, rating_count bigint, rating_sum double, batch_id int"
-    )
-    current = best_per_group(emitted, ["day_start"], [F.desc("batch_id")])
+    schema = "day_start bigint, row_count bigint, rating_count bigint, rating_sum double, batch_id int"
+    current = current_values(spark, output, "day_start", schema)
     return current.select(
         "day_start",
         "row_count",

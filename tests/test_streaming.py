@@ -122,6 +122,26 @@ def test_a_replayed_batch_is_read_once(spark, scratch):
     assert sorted((r.movie_id, r.n, r.batch_id) for r in read.collect()) == [(1, 2, 0), (3, 4, 1)]
 
 
+def test_only_the_last_snapshot_and_later_batches_are_read(spark, scratch):
+    schema = "movie_id bigint, n bigint, batch_id int"
+    for batch_id in range(12):
+        rows = spark.createDataFrame([(batch_id % 3, batch_id), (100 + batch_id, 1)], "movie_id bigint, n bigint")
+        streaming._write_attempt(rows.coalesce(1), os.path.join(scratch, "updates"), batch_id)
+        if batch_id % 2:
+            current = streaming.current_values(spark, scratch, "movie_id", schema)
+            assert {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in current.inputFiles()} == {f"batch_id={batch_id}"}
+            values = {r.movie_id: r.n for r in current.collect()}
+            assert values == {b % 3: b for b in range(batch_id + 1)} | {100 + b: 1 for b in range(batch_id + 1)}
+    # Batches that a snapshot holds are not read again: their files may be gone.
+    for path in streaming.committed_attempts(spark, os.path.join(scratch, "updates")).values():
+        for file in os.listdir(path.removeprefix("file:")):
+            if file.endswith(".parquet"):
+                os.truncate(os.path.join(path.removeprefix("file:"), file), 0)
+    rows = spark.createDataFrame([(0, 50)], "movie_id bigint, n bigint")
+    streaming._write_attempt(rows, os.path.join(scratch, "updates"), 12)
+    assert {r.n for r in streaming.current_values(spark, scratch, "movie_id", schema).collect() if r.movie_id == 0} == {50}
+
+
 def _python_validity(line):
     text = line[:-1] if line.endswith("\r") else line
     fields = text.split(",")
