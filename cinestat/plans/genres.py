@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cinestat.operators.aggregates import best_per_group
 from cinestat.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
-from cinestat.plans.common import distinct_tags, tables
+from cinestat.plans.common import distinct_tags, one_row_per_movie, tables
+from cinestat.session import materialize
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,3 +246,39 @@ FROM ratings r JOIN mt ON mt.movie_id = r.movie_id
 WHERE r.rating IS NOT NULL
 GROUP BY mt.movie_genre
 """
+
+
+def genre_keywords(spark: SparkSession, data_dir: str, min_movies: int = 10) -> DataFrame:
+    """Words of at least ``min_movies`` descriptions of a genre, and how much more often they occur there.
+
+    ``lift`` is the share of the genre's described movies that hold the word, over that share of all
+    described movies. Counts combine map-side, so common words and large genres are no hot keys.
+    """
+    movies, genres = tables(spark, data_dir, "movies", "movie_genres")
+    letters = F.lower(F.regexp_replace("movie_description", r"\P{L}+", " "))
+    words = F.array_remove(F.array_distinct(F.split(letters, " ")), "")
+    described = one_row_per_movie(movies, "movie_description").select("movie_id", words.alias("words")).where(F.size("words") > 0)
+    described = materialize(described)
+    tagged = materialize(described.join(distinct_tags(genres), "movie_id"))
+    of_word = described.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("word_movies"))
+    of_genre, _ = broadcast_if_small(tagged.groupBy("movie_genre").agg(F.count(F.lit(1)).alias("genre_movies")))
+    both = tagged.select("movie_genre", F.explode("words").alias("word")).groupBy("movie_genre", "word")
+    counts = both.agg(F.count(F.lit(1)).alias("movie_count")).where(F.col("movie_count") >= min_movies)
+    everywhere = F.col("word_movies") / described.agg(F.count(F.lit(1))).scalar()
+    lift = F.col("movie_count") / F.col("genre_movies") / everywhere
+    return counts.join(of_word, "word").join(of_genre, "movie_genre").select("movie_genre", "word", "movie_count", lift.alias("lift"))
+
+
+GENRE_KEYWORDS_SQL = r"""
+WITH m AS (SELECT DISTINCT movie_id, movie_description FROM movies),
+     w AS (SELECT DISTINCT movie_id, lower(unnest(regexp_extract_all(movie_description, '\p{L}+'))) AS word FROM m),
+     n AS (SELECT count(DISTINCT movie_id) AS movies FROM w),
+     f AS (SELECT word, count(*) AS word_movies FROM w GROUP BY word),
+     t AS (SELECT DISTINCT movie_id, movie_genre FROM movie_genres
+           WHERE movie_genre IS NOT NULL AND movie_id IN (SELECT movie_id FROM w)),
+     s AS (SELECT movie_genre, count(*) AS genre_movies FROM t GROUP BY movie_genre),
+     c AS (SELECT movie_genre, word, count(*) AS movie_count FROM t JOIN w USING (movie_id)
+           GROUP BY movie_genre, word HAVING count(*) >= 10)
+SELECT movie_genre, word, movie_count, movie_count / genre_movies / (word_movies / movies) AS lift
+FROM c JOIN f USING (word) JOIN s USING (movie_genre), n
+"""

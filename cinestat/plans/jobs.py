@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestat.functions.cleaning import known, strip_cr, to_number
 from cinestat.functions.formatting import plain_float_text, quoted_text, tuple_text
 from cinestat.operators.joins import join_with_strategy
 from cinestat.plans.ingest import split_ratings
@@ -25,10 +26,10 @@ from cinestat.plans.ratings import (
 from cinestat.plans.revenue import avg_revenue_per_year, top_revenue
 from cinestat.schemas import DEPARTMENTS, EMPLOYEES, GENRES, MOVIES, RATINGS
 from cinestat.session import materialize, new_output_dir
-from cinestat.sources.csv import parse_csv_lines
-from cinestat.sources.sinks import write_single_text
+from cinestat.sources.csv import csv_fields, parse_csv_lines
+from cinestat.sources.sinks import write_new_parquet, write_single_text
 from cinestat.sources.tables import read_lines
-from cinestat.sources.text import split_fields
+from cinestat.sources.text import field_columns, split_fields
 
 
 def _text_result(spark: SparkSession, result: DataFrame, text, order_by: list[str], target: str | None, job: str) -> DataFrame:
@@ -232,6 +233,40 @@ def q5_avg_revenue_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def yearly_revenue_reader_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Where cutting at commas and reading as CSV disagree on the mean revenue per year, and by how much.
+
+    Both readings are taken of every line side by side, so no join is needed. The lines that one reading
+    counts differently from the other are written to ``target`` with the years and revenues read.
+    """
+    line = F.col("line")
+    fields = csv_fields(strip_cr(line), MOVIES)
+    text = {c.name: c.dataType for c in MOVIES if c.name in ("movie_release", "movie_revenue")}
+    as_csv = [to_number(fields[name], kind).alias(f"csv_{name}") for name, kind in text.items()]
+    as_text = F.struct(*field_columns(line, MOVIES))
+    as_text = [as_text[name].alias(f"text_{name}") for name in text]
+    read = read_lines(spark, data_dir, "movie_lines").select("line", *as_text, *as_csv)
+
+    def counted(reading: str, name: str):
+        return F.when(known(f"{reading}_movie_release", f"{reading}_movie_revenue"), F.col(f"{reading}_{name}"))
+
+    text_year, csv_year = counted("text", "movie_release"), counted("csv", "movie_release")
+    differs = ~(text_year.eqNullSafe(csv_year) & counted("text", "movie_revenue").eqNullSafe(counted("csv", "movie_revenue")))
+    write_new_parquet(read.where(differs), target or new_output_dir(spark, "differing_movie_lines"))
+    years = F.explode(F.array_distinct(F.array_compact(F.array("text_year", "csv_year"))))
+    per_year = read.select(
+        "text_movie_revenue", "csv_movie_revenue", text_year.alias("text_year"), csv_year.alias("csv_year"), differs.alias("differs")
+    ).withColumn("release_year", years)
+    in_text, in_csv = (F.col("release_year") == F.col(c) for c in ("text_year", "csv_year"))
+    return per_year.groupBy("release_year").agg(
+        F.count_if(in_text).alias("text_lines"),
+        F.count_if(in_csv).alias("csv_lines"),
+        F.avg(F.when(in_text, F.col("text_movie_revenue"))).alias("text_avg_revenue"),
+        F.avg(F.when(in_csv, F.col("csv_movie_revenue"))).alias("csv_avg_revenue"),
+        F.count_if("differs").alias("differing_lines"),
+    )
+
+
 _SPLIT_MOVIES = """
   SELECT CASE WHEN regexp_full_match(trim(p[1]), '[+-]?[0-9]+') THEN TRY_CAST(trim(p[1]) AS BIGINT) END AS movie_id,
          p[2] AS movie_name,

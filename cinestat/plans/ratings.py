@@ -8,7 +8,7 @@ counts are done in two levels (by the pair, then by the key) for the same reason
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestat.functions.cleaning import utc_year
@@ -164,6 +164,31 @@ GROUP BY movie_id, rating
 """
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each year's new raters that rated in that year and in each later one.
+
+    A rater's years are gathered map-side, so a rater with many ratings sends a few years per task.
+    """
+    (ratings,) = tables(spark, data_dir, "ratings")
+    years = ratings.groupBy("user_id").agg(F.collect_set(utc_year("rated_at")).alias("years"))
+    active = years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("active_year"))
+    counts = active.groupBy("cohort_year", "active_year").agg(F.count(F.lit(1)).alias("active_users"))
+    first_year = F.when(F.col("active_year") == F.col("cohort_year"), F.col("active_users"))
+    sized = counts.withColumn("cohort_users", F.max(first_year).over(Window.partitionBy("cohort_year")))
+    share = F.col("active_users") / F.col("cohort_users")
+    return sized.select("cohort_year", "active_year", "cohort_users", "active_users", share.alias("retention"))
+
+
+RATER_RETENTION_SQL = """
+WITH y AS (SELECT DISTINCT user_id, CAST(year(make_timestamp(rated_at * 1000000)) AS INTEGER) AS active_year FROM ratings),
+     c AS (SELECT user_id, min(active_year) AS cohort_year FROM y GROUP BY user_id),
+     n AS (SELECT cohort_year, count(*) AS cohort_users FROM c GROUP BY cohort_year)
+SELECT cohort_year, active_year, cohort_users, count(*) AS active_users, count(*) / cohort_users AS retention
+FROM y JOIN c USING (user_id) JOIN n USING (cohort_year)
+GROUP BY cohort_year, active_year, cohort_users
+"""
+
+
 def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` movie ids with the most non-NULL ratings, ranked 1..k (ties by lowest id)."""
     (ratings,) = tables(spark, data_dir, "ratings")

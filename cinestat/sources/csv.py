@@ -43,14 +43,18 @@ def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
     return fields.select(*columns)
 
 
+def csv_fields(line: Column, schema: StructType) -> Column:
+    """Struct of the fields of a CSV line without its line end, as text, named as in ``schema``."""
+    return F.from_csv(line, ", ".join(f"`{f.name}` STRING" for f in schema.fields), CSV_OPTIONS)
+
+
 def split_csv_lines(lines: DataFrame, schema: StructType, line_col: str = "line") -> DataFrame:
     """The fields of CSV lines (one line per row) as text, named as in ``schema``."""
-    text_schema = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
     line = strip_cr(F.col(line_col))
     return (
         lines.select(line.alias("_line"))
         .where(F.col("_line") != "")
-        .select(F.from_csv(F.col("_line"), text_schema, CSV_OPTIONS).alias("_fields"))
+        .select(csv_fields(F.col("_line"), schema).alias("_fields"))
         .select("_fields.*")
     )
 
