@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import contextlib
 
-from cinestat.plans import genres
+import pytest
+from pyspark.sql import functions as F
+
+from cinestat.plans import genres, ratings
 from tests.compare import assert_rows_equal, duckdb_rows
 from tests.conftest import data_dir
 
@@ -53,3 +56,45 @@ def test_hot_movie_partition_is_split(spark, scratch):
     assert "SortMergeJoin" in final_plan
     assert "isSkew=true" in final_plan or "skew=true" in final_plan
     assert_rows_equal(rows, duckdb_rows(folder, genres.GENRE_RATINGS_LIMITED_JOIN_MERGE_SQL))
+
+
+@pytest.fixture
+def hot_movie_dir(spark, scratch):
+    """Made-up tables in many files: one movie, missing from the catalogue, holds a third of all ratings."""
+    movie = F.when(F.col("id") % 3 == 0, 999_999).otherwise(F.col("id") % 1500)
+    ratings = spark.range(60_000).select(
+        (F.col("id") % 20_011).alias("user_id"), movie.alias("movie_id"), F.lit(3.5).alias("rating"), (F.col("id") + 10**9).alias("rated_at")
+    )
+    ratings.repartition(8).write.parquet(f"{scratch}/ratings.parquet")
+    spark.range(1500).select(F.col("id").alias("movie_id")).write.parquet(f"{scratch}/movies.parquet")
+    tags = spark.range(1500).select(F.col("id").alias("movie_id")).union(spark.createDataFrame([(999_999,)], "movie_id bigint"))
+    tags.withColumn("movie_genre", F.concat(F.lit("g"), F.col("movie_id") % 7)).write.parquet(f"{scratch}/movie_genres.parquet")
+    return scratch
+
+
+MANY_PARTITIONS = SKEW_SETTINGS | {"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
+
+def test_hot_movie_of_the_favourite_genres_is_split(spark, hot_movie_dir):
+    with settings(spark, MANY_PARTITIONS):
+        df = genres.user_genre_affinity(spark, hot_movie_dir)
+        rows = df.collect()
+        final_plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in final_plan
+    assert_rows_equal(rows, duckdb_rows(hot_movie_dir, genres.USER_GENRE_AFFINITY_SQL))
+
+
+def test_hot_missing_movie_is_split_when_its_ids_are_too_many_to_ship(spark, hot_movie_dir, monkeypatch):
+    plans = []
+
+    def write(df, path):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        df.write.parquet(path)
+
+    monkeypatch.setattr(ratings, "broadcast_if_small", lambda df: (df.hint("merge"), False))
+    monkeypatch.setattr(ratings, "write_new_parquet", write)
+    with settings(spark, MANY_PARTITIONS):
+        rows = ratings.rating_orphans_check(spark, hot_movie_dir).collect()
+    assert "skew=true" in plans[0]
+    assert_rows_equal(rows, [(999_999, 20_000)])
