@@ -47,7 +47,8 @@ def predict_missing_revenue(
 
     A fifth of the movies with known revenue are held back from learning. ``target`` receives the
     errors on them (``method``, ``movies``, mean absolute error in dollars and of the logarithm), of the
-    trees and of one constant guess, the median. Without any known revenue the estimate is 0.
+    trees and of one constant guess, the median. Without any known revenue the estimate is 0
+    and no errors are written.
     """
     movies, genres = tables(spark, data_dir, "movies", "movie_genres")
     rows = materialize(movie_features(movies, genres))
