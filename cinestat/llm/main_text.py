@@ -10,6 +10,7 @@ page share their article too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,7 +25,7 @@ from cinestat.session import materialize
 from cinestat.sources import read_table
 
 ARTICLE_TAGS = {"article", "main"}
-FRAME_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript", "script", "select", "style", "svg", "template", "textarea", "title"}
+FRAME_TAGS = {"aside", "button", "dialog", "footer", "head", "header", "iframe", "menu", "nav", "noscript", "script", "select", "style", "svg", "template", "textarea", "title"}
 # Words in a class, id or role that mark a frame element.
 FRAME_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
@@ -37,24 +38,26 @@ INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "de
 # Reference pages whose lines are sent to every task; with more, they are joined by shuffles.
 MAX_BROADCAST_FRAMES = 20_000
 
-ARTICLE, OPEN, FRAME = "article", "open", "frame"
+# Text is WRAPPED if only a form, or a longer name with such a word ("content-sidebar-wrap"), makes it a
+# frame. CLOSED is the inside of frame tags, where no article begins.
+ARTICLE, OPEN, WRAPPED, FRAME, CLOSED = "article", "open", "wrapped", "frame", "closed"
 
 
 class Lines(HTMLParser):
-    """Collects ``lines``: (part of the page, text) of every block with text, in page order."""
+    """Collects ``lines``: (part of the page, wrappers around it, text) of every block with text, in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, str]] = []
+        self.lines: list[tuple[str, int, str]] = []
         self.text: list[str] = []
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, str, int]] = []
 
-    def part(self) -> str:
-        return self.open[-1][1] if self.open else OPEN
+    def place(self) -> tuple[str, int]:
+        return self.open[-1][1:] if self.open else (OPEN, 0)
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((self.part(), text))
+            self.lines.append((*self.place(), text))
         self.text.clear()
 
     def handle_starttag(self, tag, attrs):
@@ -63,13 +66,21 @@ class Lines(HTMLParser):
         if tag in VOID_TAGS:
             self.text.append(" ")
             return
-        names = {word for key, value in attrs if key in ("class", "id", "role") for word in re.split(r"[^a-z0-9]+", (value or "").lower())}
-        inside = self.part()
+        names = {name for key, value in attrs if key in ("class", "id", "role") for name in (value or "").lower().split()}
+        words = {word for name in names for word in re.split(r"[^a-z0-9]+", name)}
+        part, wrappers = self.place()
         # A heading group inside the article is its title, not the site's header.
-        frame = tag in FRAME_TAGS and not (tag == "header" and inside == ARTICLE) or names & FRAME_WORDS and tag not in ("html", "body")
-        if inside != FRAME:
-            inside = FRAME if frame else ARTICLE if tag in ARTICLE_TAGS else inside
-        self.open.append((tag, inside))
+        if part == CLOSED or tag in ("html", "body") or tag == "header" and part == ARTICLE:
+            pass
+        elif tag in FRAME_TAGS:
+            part = CLOSED
+        elif tag == "main" or tag == "article" and not names & FRAME_WORDS:
+            part = ARTICLE
+        elif names & FRAME_WORDS:
+            part, wrappers = FRAME, wrappers + 1
+        elif tag == "form" or words & FRAME_WORDS:
+            part, wrappers = FRAME if part == FRAME else WRAPPED, wrappers + 1
+        self.open.append((tag, part, wrappers))
 
     def handle_endtag(self, tag):
         if tag not in INLINE_TAGS:
@@ -84,11 +95,27 @@ class Lines(HTMLParser):
 
 
 def page_lines(html: str) -> list[tuple[str, str]]:
+    """(ARTICLE, OPEN or FRAME, text) of every block.
+
+    Articles may stand in wrappers, but those in more wrappers than most of the article text are teasers
+    of other pages. Wrapped text that is more than all other text is the page's content.
+    """
     parser = Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return parser.lines
+    sizes, articles = Counter(), Counter()
+    for part, wrappers, text in parser.lines:
+        sizes[part] += len(text)
+        if part == ARTICLE:
+            articles[wrappers] += len(text)
+    depth = max(articles, key=articles.get, default=0)
+    content = sizes[WRAPPED] > sizes[ARTICLE] + sizes[OPEN]
+    kept = lambda part, wrappers: part == ARTICLE and wrappers <= depth or part == OPEN
+    return [
+        (part if kept(part, wrappers) else OPEN if part == WRAPPED and content else FRAME, text)
+        for part, wrappers, text in parser.lines
+    ]
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:

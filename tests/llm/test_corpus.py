@@ -199,6 +199,23 @@ def test_main_text_by_markup_and_by_neighbour(spark):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<div class="content-sidebar-wrap"><main><p>Body</p></main><div class="sidebar">Links</div></div>', "Body"),
+        ('<form id="page"><nav>Menu</nav><article><p>Body</p></article></form>', "Body"),
+        ('<form id="page"><nav>Menu</nav><h1>Title</h1><p>Body</p></form>', "Title\nBody"),
+        ('<article><header class="entry-header"><h1>Title</h1></header><p>Body</p></article>', "Title\nBody"),
+        ('<article class="post no-sidebar"><p>Body</p></article>', "Body"),
+        ('<main><article>A long body</article><div class="related-posts"><article>Teaser</article></div></main>', "A long body"),
+        ('<main><p>Body</p><section id="comments"><article class="comment">So long a comment</article></section></main>', "Body"),
+        ('<p>Body</p><form>Mail</form><aside><article>So long a teaser</article></aside>', "Body"),
+    ],
+)
+def test_articles_inside_wrappers_are_kept(html, text):
+    assert main_text.article_text(html, []) == text
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(8)
     for _ in range(200):
