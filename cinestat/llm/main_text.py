@@ -1,10 +1,10 @@
-"""The article text of web pages, by markup and by comparison with the page of the nearest URL.
+"""The article text of web pages, by markup and by comparison with pages of near URLs.
 
-Pages of a site share their frame. Each page is paired with one whose URL is near: of the same folder,
-else of the same host. The lines outside of the article are aligned with the other page's by their
-longest common subsequence, and shared ones are deleted. Menus and adverts that change from page to
-page are told by their markup. An element that says it is the article is never cut, since copies of a
-page share their article too.
+Pages of a site share their frame. The lines outside of the article are aligned with those of the page
+that shares the longest folder path, by their longest common subsequence, and shared ones are deleted.
+If they are most of the page, the two may be copies, and more pages decide. Menus and adverts that
+change from page to page are told by their markup. An element that says it is the article is never cut,
+since copies of a page share their article too.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from cinestat.llm.urls import url_host, url_path
+from cinestat.operators.aggregates import best_per_group
 from cinestat.operators.joins import broadcast_if_small
 from cinestat.session import materialize
 from cinestat.sources import read_table
 
-ARTICLE_TAGS = {"article", "main"}
 FRAME_TAGS = {"aside", "button", "dialog", "footer", "head", "header", "iframe", "menu", "nav", "noscript", "script", "select", "style", "svg", "template", "textarea", "title"}
 # Words in a class, id or role that mark a frame element.
 FRAME_WORDS = {
@@ -35,6 +35,8 @@ FRAME_WORDS = {
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
 
+# Pages that a folder offers for comparison, and that a page is compared with at most.
+NEIGHBOURS = 4
 # Reference pages whose lines are sent to every task; with more, they are joined by shuffles.
 MAX_BROADCAST_FRAMES = 20_000
 
@@ -146,14 +148,24 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
-def article_text(html: str, neighbour: list[str]) -> str:
-    """The article's blocks and those outside of frame elements that are no lines of ``neighbour``.
+def article_text(html: str, neighbours: list[list[str]]) -> str:
+    """The article's blocks and those outside of frame elements that are no lines of the first neighbour.
 
-    A page without an article that shares all its lines is a copy of its neighbour; they stay.
+    Without an article, a neighbour with most of the text outside of frame elements may be a copy. Then
+    only lines that at least two and most of the ``neighbours`` have are deleted. If nothing is left, they
+    stay.
     """
     lines = page_lines(html)
+    size = sum(len(text) for part, text in lines if part == OPEN)
     outside = [i for i, (part, _) in enumerate(lines) if part != ARTICLE]
-    shared = {outside[k] for k in shared_lines([lines[i][1] for i in outside], neighbour)}
+    shared_with = lambda other: {outside[k] for k in shared_lines([lines[i][1] for i in outside], other)}
+    shared = shared_with(neighbours[0]) if size and neighbours else set()
+    marked = any(part == ARTICLE for part, _ in lines)
+    if not marked and 2 * sum(len(lines[i][1]) for i in shared if lines[i][0] == OPEN) > size:
+        votes = Counter(shared)
+        for other in neighbours[1:]:
+            votes.update(shared_with(other))
+        shared = {i for i, n in votes.items() if n > max(1, len(neighbours) / 2)}
     kept = [text for i, (part, text) in enumerate(lines) if part == ARTICLE or part == OPEN and i not in shared]
     return "\n".join(kept or [text for part, text in lines if part == OPEN])
 
@@ -163,27 +175,48 @@ def lines_outside_article(html: pa.Array) -> pa.Array:
     return pa.array([[text for part, text in page_lines(h) if part != ARTICLE] for h in html.to_pylist()], pa.list_(pa.string()))
 
 
+@F.arrow_udf(IntegerType())
+def comparable(html: pa.Array) -> pa.Array:
+    """2 for pages with lines that only a comparison can judge, 1 for others with lines outside of the article, else 0."""
+    parts = ({part for part, _ in page_lines(h)} for h in html.to_pylist())
+    return pa.array([2 if OPEN in p else 1 if FRAME in p else 0 for p in parts], pa.int32())
+
+
 def pair_by_url(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``html`` and ``neighbour``, the lines outside of the article of a near page.
+    """``page_id``, ``url``, ``html`` and ``neighbours``: for pages that need a comparison, the lines
+    outside of the article of up to ``NEIGHBOURS`` pages with other URLs, the nearest first.
 
-    A folder's pages are all compared with its page of the smallest id, and that one with the page of
-    the largest; a page alone in its folder with the host's. So each folder and host needs two pages.
+    Each folder, with all below it, offers a few URLs, by hash, out of the pages that have such lines. A
+    page takes those of its own folder, then of the folders above, up to the host.
     """
-    url, host = F.col("url").cast("string"), F.col("host")
-    folder = F.regexp_replace(F.regexp_replace(url_path(url), "/+$", ""), "[^/]*$", "")
-    keyed = pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), url_host(url).alias("host"), folder.alias("folder"))
-    ends = lambda name: (F.min("page_id").alias(f"{name}_first"), F.max("page_id").alias(f"{name}_last"))
-    folders = keyed.groupBy("host", "folder").agg(*ends("near"))
-    hosts = folders.groupBy("host").agg(F.min("near_first").alias("far_first"), F.max("near_last").alias("far_last"))
-    references = materialize(folders.join(hosts, "host"))
-    ids = references.select(F.explode(F.array("near_first", "near_last", "far_first", "far_last")).alias("page_id")).distinct()
-    reference_ids, _ = broadcast_if_small(ids)
-    near = keyed.join(reference_ids, "page_id", "left_semi").select(F.col("page_id").alias("neighbour_id"), lines_outside_article("html").alias("neighbour"))
-    frames, _ = broadcast_if_small(materialize(near.dropDuplicates(["neighbour_id"])), MAX_BROADCAST_FRAMES)
-    places, _ = broadcast_if_small(references)
-    other = F.coalesce(*(F.when(F.col(c) != F.col("page_id"), F.col(c)) for c in ("near_first", "near_last", "far_first", "far_last")))
-    placed = keyed.join(places, ["host", "folder"], "left").select("page_id", "url", "html", other.alias("neighbour_id"))
-    return placed.join(frames, "neighbour_id", "left").select("page_id", "url", "html", "neighbour")
+    url = F.col("url").cast("string")
+    keyed = pages.select("page_id", "url", url.alias("key"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
+    places = materialize(keyed.groupBy("key").agg(F.max(comparable("html")).alias("kind")).where("kind > 0 and key is not null"))
+    if places.where("kind = 2").isEmpty():
+        return keyed.select("page_id", "url", "html", F.lit(None).cast("array<array<string>>").alias("neighbours"))
+
+    steps = F.split(F.concat(F.coalesce(url_host(F.col("key")), F.lit("")), F.regexp_replace(url_path(F.col("key")), "/+$", "")), "/+")
+    above = F.transform(F.sequence(F.lit(1), F.greatest(F.size(steps) - 1, F.lit(1))), lambda n: F.concat_ws("/", F.slice(steps, 1, n)))
+    inside = places.select("key", "kind", F.posexplode(above).alias("depth", "folder"))
+    hashed = F.xxhash64("key")
+    offers = best_per_group(inside, ["folder"], [hashed, F.col("key")], NEIGHBOURS).select("folder", F.col("key").alias("other"))
+    offers, _ = broadcast_if_small(offers)
+    offered = (
+        inside.where("kind = 2")
+        .join(offers, "folder")
+        .where("other != key")
+        .groupBy("key", "other")
+        .agg(F.min(F.struct(-F.col("depth"), F.xxhash64("other"))).alias("order"))
+    )
+    nearest = F.slice(F.array_sort(F.collect_list(F.struct("order", "other"))), 1, NEIGHBOURS)
+    chosen = materialize(offered.groupBy("key").agg(nearest.alias("near")).select("key", F.posexplode("near.other").alias("place", "other")))
+
+    wanted, _ = broadcast_if_small(chosen.select(F.col("other").alias("key")).distinct())
+    lines = keyed.join(wanted, "key", "left_semi").select("key", "page_id", lines_outside_article("html").alias("lines")).where(F.size("lines") > 0)
+    lines = lines.groupBy(F.col("key").alias("other")).agg(F.min(F.struct("page_id", "lines"))["lines"].alias("lines"))
+    frames, _ = broadcast_if_small(materialize(lines), MAX_BROADCAST_FRAMES)
+    near = chosen.join(frames, "other").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "lines")))["lines"].alias("neighbours"))
+    return keyed.join(near, "key", "left").select("page_id", "url", "html", "neighbours")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -198,7 +231,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for html, neighbours in batches:
             yield pa.array([article_text(a.as_py(), b.as_py() or []) for a, b in zip(html, neighbours)], pa.string())
 
-    texts = pair_by_url(pages).select("page_id", "url", extract("html", "neighbour").alias("text"))
+    texts = pair_by_url(pages).select("page_id", "url", extract("html", "neighbours").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -216,6 +216,29 @@ def test_articles_inside_wrappers_are_kept(html, text):
     assert main_text.article_text(html, []) == text
 
 
+def test_frames_are_told_by_the_nearest_pages_with_text(spark):
+    page = "<div>Site</div><div>{} menu</div><p>{}</p>".format
+    story = "A long story that two pages tell in the same words"
+    pages = [
+        # The first page of the folder is empty.
+        (1, "http://a.org/news/1", None),
+        *((i, f"http://a.org/news/{i}", page("News", f"News text number {i}")) for i in (2, 3, 4)),
+        # Alone in its folder, below a section with its own menu.
+        (5, "http://a.org/sport/ball/5", page("Sport", "Ball text number 5")),
+        (6, "http://a.org/sport/swim/6", page("Sport", "Swim text number 6")),
+        # Near copies beside pages with other texts.
+        *((i, f"http://b.org/x/{i}", page("Main", f"{story}</p><p>Version {i}")) for i in (1, 2)),
+        *((i, f"http://b.org/x/{i}", page("Main", f"Another text, which is number {i}")) for i in (3, 4, 5)),
+    ]
+    rows = main_text.extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    texts = {r.url: r.text for r in rows}
+    assert len(rows) == len(pages) and texts["http://a.org/news/1"] == ""
+    assert all(texts[f"http://a.org/news/{i}"] == f"News text number {i}" for i in (2, 3, 4))
+    assert texts["http://a.org/sport/ball/5"] == "Ball text number 5"
+    assert texts["http://a.org/sport/swim/6"] == "Swim text number 6"
+    assert all(texts[f"http://b.org/x/{i}"] == f"{story}\nVersion {i}" for i in (1, 2))
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(8)
     for _ in range(200):
