@@ -124,22 +124,26 @@ def is_held_out(doc_id: Column) -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> Trees:
     """Trees for ``labels.quality`` from documents that aren't held out.
 
-    Labels that are NULL, or contradict another label of their document, are left out.
+    Labels that are NULL, or contradict another label of their document, are left out. Documents that
+    share an id count once, so that repeated ones don't crowd out the others.
     """
     known = labels.select(F.col("doc_id").alias("labelled_id"), "quality").filter("labelled_id IS NOT NULL AND quality IN (0, 1)")
     one_each = known.filter(~is_held_out(F.col("labelled_id"))).groupBy("labelled_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
     sample = one_each.filter("quality = other").orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(MAX_TRAINING_ROWS)
     texts = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
-    chosen = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("quality", "text")
+    chosen = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("labelled_id", "quality", "text")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for first, part in text_chunks(batch.column(1)):
+            for first, part in text_chunks(batch.column(2)):
                 rows = statistics(hasher, part)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)).cast(pa.int32()), pa.array(rows.tolist())], names=["quality", "row"])
+                ids, quality = (batch.column(i).slice(first, len(part)) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([ids, quality.cast(pa.int32()), pa.array(rows.tolist())], names=["labelled_id", "quality", "row"])
 
-    measured = chosen.mapInArrow(measure, "quality int, row array<double>").orderBy("quality", "row").limit(MAX_TRAINING_ROWS).collect()
+    id_type = chosen.schema["labelled_id"].dataType.simpleString()
+    rows = chosen.mapInArrow(measure, f"labelled_id {id_type}, quality int, row array<double>")
+    measured = rows.groupBy("labelled_id", "quality").agg(F.min("row").alias("row")).orderBy("quality", "row").collect()
     if not measured:
         return grow_trees(np.zeros((0, 1)), np.zeros(0))
     return grow_trees(np.array([r.row for r in measured]), np.array([r.quality for r in measured], dtype=float))

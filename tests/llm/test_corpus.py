@@ -140,6 +140,16 @@ def test_quality_model_on_held_out_labels(spark, small_dir, odd_docs):
     assert {r.score for r in quality_model.score_documents(odd_docs, trees).collect()} == {0.5}
 
 
+def test_repeated_documents_leave_room_for_the_other_label(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "MAX_TRAINING_ROWS", 30)
+    monkeypatch.setattr(quality_model, "grow_trees", lambda rows, quality: quality.tolist())
+    labels = spark.range(20).selectExpr("id AS doc_id", "CAST(id % 2 AS int) AS quality")
+    docs = labels.selectExpr("doc_id", "concat('Text ', doc_id) AS text", "explode(sequence(1, if(quality = 0, 40, 1)))").drop("col")
+    expected = labels.filter(~quality_model.is_held_out(labels["doc_id"])).orderBy("quality").collect()
+    assert quality_model.train_quality_model(docs, labels) == [r.quality for r in expected]
+    assert {r.quality for r in expected} == {0, 1}
+
+
 def test_shards_are_gapless_and_grow_only_into_the_new_one(spark, odd_docs):
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', int(id % 7)) AS text").unionByName(odd_docs.select("doc_id", "text"))
     rows, slots = sharding.place_on_shards(docs, 24).collect(), defaultdict(list)
