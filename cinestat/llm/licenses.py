@@ -1,10 +1,11 @@
 """Licence notices in texts, found through the rare words of their templates.
 
-The index holds, for every template, its rarest words (highest inverse document frequency over
-the templates) with their positions. A file's words are looked up there: a rare word at position
+The index holds, for every template, the rarest words of its key phrase (highest inverse document
+frequency over the templates) with their positions. A file's words are looked up there: a rare word at position
 ``p`` that stands at position ``q`` of a template proposes the template at ``p - q``. A proposal
 counts once the template's other rare words stand at their relative positions too, and its key
-phrase stands there word for word. Everything happens inside the row, so nothing is shuffled.
+phrase stands there word for word; so each place with a key phrase counts. The rest of the template
+only adds to the score. Everything happens inside the row, so nothing is shuffled.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
 """
@@ -70,8 +71,14 @@ def template_words(text: str) -> list[str]:
     return [word for word in re.split(SEPARATORS, text.lower()) if word]
 
 
+def key_phrase_place(template: Template) -> tuple[int, int]:
+    """First word and number of words of the key phrase in the template's text."""
+    words, key = template_words(template.text), template_words(template.key_phrase)
+    return next(k for k in range(len(words)) if words[k : k + len(key)] == key), len(key)
+
+
 def rare_positions(templates: tuple[Template, ...]) -> list[list[int]]:
-    """Positions of each template's rarest words, rarest first; of a phrase, just the one.
+    """Positions of the rarest words of each template's key phrase, rarest first; of a phrase, just the one.
 
     Rare means a high inverse document frequency over ``templates``; ties go to the longer word.
     """
@@ -80,7 +87,8 @@ def rare_positions(templates: tuple[Template, ...]) -> list[list[int]]:
     idf = {word: math.log(len(templates) / n) for word, n in in_templates.items()}
     found = []
     for template, words in zip(templates, texts):
-        order = sorted(range(len(words)), key=lambda i: (-idf[words[i]], -len(words[i]), i))
+        first, length = key_phrase_place(template)
+        order = sorted(range(first, first + length), key=lambda i: (-idf[words[i]], -len(words[i]), i))
         found.append(order[: 1 if template.is_phrase else RARE_WORDS])
     return found
 
@@ -114,10 +122,9 @@ def notices_in(words: Column, templates: tuple[Template, ...] = PHRASES + NOTICE
         number, start = F.shiftright(code, 40), (code.bitwiseAND(F.lit(SPAN - 1)) - SPAN // 2).cast("int")
         result = None
         for i, template in enumerate(templates):
-            key = template_words(template.key_phrase)
-            first = next(k for k in range(len(texts[i])) if texts[i][k : k + len(key)] == key)
+            first, length = key_phrase_place(template)
             agree = equal_words(i, start, rare[i]) * 2 > len(rare[i])
-            phrase = equal_words(i, start, range(first, first + len(key))) == len(key)
+            phrase = equal_words(i, start, range(first, first + length)) == length
             share = equal_words(i, start, range(len(texts[i]))) / len(texts[i])
             notice = F.when(agree & phrase, F.struct(number.cast("int").alias("template"), start.alias("start"), share.alias("share")))
             result = F.when(number == i, notice) if result is None else result.when(number == i, notice)

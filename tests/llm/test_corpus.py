@@ -63,6 +63,13 @@ def test_license_phrases_and_notices(spark, odd_docs):
     assert (found.n_base, found.first_word, found.last_word, found.labels) == (3, 0, 8, "cc-by,gpl,gpl-3.0")
 
 
+def test_every_key_phrase_is_a_notice(spark):
+    texts = [*(t.key_phrase for t in licenses.NOTICES), "MIT License", "Distributed under the Mozilla Public License, v. 2.0"]
+    expected = [*(t.label for t in licenses.NOTICES), "mit", "mpl-2.0"]
+    rows = licenses.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert all(expected[r.doc_id] in r.labels.split(",") for r in rows)
+
+
 def test_bpe_equals_the_tokenizers_library(spark, odd_docs):
     file = bpe.default_tokenizer_file()
     reference, vocabulary = Tokenizer.from_file(file), bpe.read_vocabulary(file)
