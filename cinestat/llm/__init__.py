@@ -12,4 +12,7 @@ Each module holds one operator over a DataFrame and the query that applies it to
 * ``sharding``        - weighted hash tree of regions, racks and shards.
 * ``urls``            - URL rules and a weighted vocabulary of unwanted terms.
 * ``near_duplicates`` - weighted MinHash classes of near-identical documents.
+* ``importance``      - documents drawn for their likeness to a target collection.
+* ``nearest_vectors`` - nearest embeddings by multiprobe hashing.
+* ``spelling``        - words one letter apart, and the form that most texts use.
 """
