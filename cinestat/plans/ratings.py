@@ -167,11 +167,11 @@ GROUP BY movie_id, rating
 def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each year's new raters that rated in that year and in each later one.
 
-    A rater's years are gathered map-side, so a rater with many ratings sends a few years per task.
+    A rater has at most one row per year once ratings are reduced to distinct years, which starts map-side.
     """
     (ratings,) = tables(spark, data_dir, "ratings")
-    years = ratings.groupBy("user_id").agg(F.collect_set(utc_year("rated_at")).alias("years"))
-    active = years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("active_year"))
+    years = ratings.select("user_id", utc_year("rated_at").alias("active_year")).distinct()
+    active = years.withColumn("cohort_year", F.min("active_year").over(Window.partitionBy("user_id")))
     counts = active.groupBy("cohort_year", "active_year").agg(F.count(F.lit(1)).alias("active_users"))
     first_year = F.when(F.col("active_year") == F.col("cohort_year"), F.col("active_users"))
     sized = counts.withColumn("cohort_users", F.max(first_year).over(Window.partitionBy("cohort_year")))

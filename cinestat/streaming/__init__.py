@@ -3,11 +3,13 @@
 from cinestat.streaming.ratings import (
     streaming_daily_rating_counts,
     streaming_movie_rating_stats,
+    streaming_rating_bursts,
     streaming_rating_lines_ingest,
 )
 
 __all__ = [
     "streaming_daily_rating_counts",
     "streaming_movie_rating_stats",
+    "streaming_rating_bursts",
     "streaming_rating_lines_ingest",
 ]

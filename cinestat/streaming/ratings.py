@@ -1,12 +1,10 @@
-"""Streaming rating jobs: running per-movie statistics, daily counts with late rows, and a
-validating ingest of raw rating lines.
+"""Streaming rating jobs: running per-movie statistics, daily counts with late rows, alerts for sudden
+interest, and a validating ingest of raw rating lines.
 
 Each job keeps its progress (source offsets and aggregation state) in a checkpoint folder, so a
-stopped job resumes where it stopped. The statistics' attempts at a micro-batch each write a new
-folder ``batch_id=N/attempt=<id>``; nothing is overwritten or removed. Readers take exactly one
-committed attempt (one with a ``_SUCCESS`` marker) per batch, so a batch replayed after a
-failure is counted once however many attempts it took. Every run folds its batches into a snapshot
-of the current values, and later runs read that snapshot and the batches after it.
+stopped job resumes where it stopped and counts every row once. The statistics have no other output:
+their current values are read from the state of the last finished batch, which any session can do
+while the stream runs.
 
 The query functions run the stream until all available input is processed
 (``Trigger.AvailableNow``) and return the resulting table; pass the same ``output`` folder
@@ -15,16 +13,12 @@ again to resume.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinestat.functions.cleaning import day_start, is_blank, strip_cr, to_number
-from cinestat.operators.aggregates import best_per_group
+from cinestat.functions.cleaning import SECONDS_PER_DAY, day_start, is_blank, strip_cr, to_number
 from cinestat.schemas import LINES, RATINGS
-from cinestat.session import new_output_dir
+from cinestat.session import new_output_dir, path_exists
 from cinestat.sources.tables import table_path
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -42,61 +36,22 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def _write_attempt(batch: DataFrame, root: str, batch_id: int) -> None:
-    batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-
-
-def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """One committed attempt folder (the first by name) for each batch below ``root``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch_id=*/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(pattern) or []
-    chosen: dict[int, str] = {}
-    for status in statuses:
-        attempt = status.getPath().getParent()
-        batch_id = int(attempt.getParent().getName().split("=", 1)[1])
-        path = attempt.toString()
-        if batch_id not in chosen or path < chosen[batch_id]:
-            chosen[batch_id] = path
-    return chosen
-
+def keep_current(stream: DataFrame, checkpoint: str) -> None:
+    """Bring the aggregation ``stream`` up to date with all available input; its state is the result."""
+    writer = stream.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-def _read_batches(spark: SparkSession, root: str, schema: str, after: int = -1) -> DataFrame:
-    """The rows of the batches below ``root`` with an id greater than ``after``."""
-    paths = [path for batch_id, path in committed_attempts(spark, root).items() if batch_id > after]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", root).parquet(*paths).drop("attempt")
 
+def current_state(spark: SparkSession, checkpoint: str, key: str, values: str) -> DataFrame:
+    """The groups of an aggregation as of its last finished batch; no rows before the first one.
 
-def current_values(spark: SparkSession, output: str, key: str, schema: str) -> DataFrame:
-    """The newest emission of every ``key``, from a snapshot that takes in the updates since the last one.
-
-    A snapshot is named after the last batch in it. Only the last snapshot and the batches after it are
-    read, so the work follows the keys and the new updates, not the age of the stream.
+    ``key`` and ``values`` name and type the grouping columns and the aggregates, in their order.
     """
-    updates, snapshots = f"{output}/updates", f"{output}/snapshots"
-    folded = max(committed_attempts(spark, snapshots), default=-1)
-    newest = max(committed_attempts(spark, updates), default=-1)
-    if newest > folded:
-        known = _read_batches(spark, snapshots, schema, after=folded - 1)
-        changed = _read_batches(spark, updates, schema, after=folded)
-        current = best_per_group(known.unionByName(changed), [key], [F.desc("batch_id")])
-        _write_attempt(current.drop("batch_id"), snapshots, newest)
-        folded = newest
-    return _read_batches(spark, snapshots, schema, after=folded - 1)
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], f"{key}, {values}")
+    state = spark.read.format("statestore").load(checkpoint)
+    # The state names its columns after their expressions, so they are renamed by their order.
+    return state.select(F.col("key").cast(f"struct<{key}>").alias("key"), F.col("value").cast(f"struct<{values}>").alias("value")).select("key.*", "value.*")
 
 
 def movie_rating_stats_stream(ratings: DataFrame) -> DataFrame:
@@ -115,19 +70,12 @@ def streaming_movie_rating_stats(
 ) -> DataFrame:
     """Per-movie rating count and mean, kept current as ratings arrive.
 
-    The state holds one row per movie. Update mode writes, per micro-batch, only the movies the
-    batch changed, so the output grows with the updates rather than with batches x movies; a
-    movie's newest emission is its current value. Late rows simply update their movie.
+    The state holds one row per movie. Late rows simply update their movie.
     """
     output = output or new_output_dir(spark, "stream_movie_rating_stats")
-    updates = f"{output}/updates"
     ratings = read_stream(spark, source or stream_source(data_dir, "ratings"), RATINGS, max_files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_attempt(batch, updates, batch_id)
-
-    _run(movie_rating_stats_stream(ratings), "update", write, f"{output}/checkpoint")
-    current = current_values(spark, output, "movie_id", "movie_id bigint, rating_count bigint, rating_sum double, batch_id int")
+    keep_current(movie_rating_stats_stream(ratings), f"{output}/checkpoint")
+    current = current_state(spark, f"{output}/checkpoint", "movie_id bigint", "rating_count bigint, rating_sum double")
     return current.where(F.col("rating_count") > 0).select(
         "movie_id", "rating_count", (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating")
     )
@@ -153,21 +101,11 @@ def streaming_daily_rating_counts(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Rows and ratings per UTC day while ratings arrive, late rows included.
-
-    Update mode emits, per batch, the days whose counts changed; the newest emission of a day is
-    its current value.
-    """
+    """Rows and ratings per UTC day while ratings arrive, late rows included."""
     output = output or new_output_dir(spark, "stream_daily_rating_counts")
-    updates = f"{output}/updates"
     ratings = read_stream(spark, source or stream_source(data_dir, "ratings"), RATINGS, max_files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_attempt(batch, updates, batch_id)
-
-    _run(daily_counts_stream(ratings), "update", write, f"{output}/checkpoint")
-    schema = "day_start bigint, row_count bigint, rating_count bigint, rating_sum double, batch_id int"
-    current = current_values(spark, output, "day_start", schema)
+    keep_current(daily_counts_stream(ratings), f"{output}/checkpoint")
+    current = current_state(spark, f"{output}/checkpoint", "day_start bigint", "row_count bigint, rating_count bigint, rating_sum double")
     return current.select(
         "day_start",
         "row_count",
@@ -176,6 +114,43 @@ def streaming_daily_rating_counts(
     )
 
 
+def movie_days_stream(ratings: DataFrame) -> DataFrame:
+    """Rows per movie and UTC day of rating time over a rating stream."""
+    return ratings.groupBy("movie_id", day_start("rated_at").alias("day_start")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def burst_alerts(spark: SparkSession, output: str, min_count: int = 3, factor: float = 5) -> DataFrame:
+    """The alerts that hold after the last finished batch of ``streaming_rating_bursts`` at ``output``.
+
+    A day of a movie is an alert if it has at least ``min_count`` rows, and at least ``factor`` times as many as
+    the 28 days before had on average. A movie has at most one row a day here, however many ratings it gets.
+    """
+    days = current_state(spark, f"{output}/checkpoint", "movie_id bigint, day_start bigint", "row_count bigint")
+    month_before = Window.partitionBy("movie_id").orderBy("day_start").rangeBetween(-28 * SECONDS_PER_DAY, -1)
+    counted = days.withColumn("rows_before", F.coalesce(F.sum("row_count").over(month_before), F.lit(0)))
+    return counted.where((F.col("row_count") >= min_count) & (28 * F.col("row_count") >= factor * F.col("rows_before")))
+
+
+def streaming_rating_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    min_count: int = 3,
+    factor: float = 5,
+) -> DataFrame:
+    """Alerts for movies that suddenly get many more ratings than in the weeks before, while ratings arrive.
+
+    Rows count in their own day however late they arrive, so they can raise alerts for past days and withdraw
+    others. While the stream runs, ``burst_alerts`` gives the alerts at any moment.
+    """
+    output = output or new_output_dir(spark, "stream_rating_bursts")
+    ratings = read_stream(spark, source or stream_source(data_dir, "ratings"), RATINGS, max_files_per_trigger)
+    keep_current(movie_days_stream(ratings), f"{output}/checkpoint")
+    return burst_alerts(spark, output, min_count, factor)
+
+
 def validated_rating_lines(lines: DataFrame) -> DataFrame:
     """Rating lines with a validity flag and their typed fields.
 
@@ -253,3 +228,11 @@ SELECT CAST(floor(rated_at / 86400) * 86400 AS BIGINT) AS day_start,
 FROM ratings
 GROUP BY 1
 """
+
+STREAMING_RATING_BURSTS_SQL = """
+WITH d AS (SELECT movie_id, CAST(floor(rated_at / 86400) * 86400 AS BIGINT) AS day_start, count(*) AS row_count FROM ratings GROUP BY ALL),
+     b AS (SELECT *, coalesce(sum(row_count) OVER (PARTITION BY movie_id ORDER BY day_start RANGE BETWEEN 2419200 PRECEDING AND 1 PRECEDING), 0) AS rows_before
+           FROM d)
+SELECT movie_id, day_start, row_count, CAST(rows_before AS BIGINT) AS rows_before
+FROM b WHERE row_count >= 3 AND 28 * row_count >= 5 * rows_before
+"""

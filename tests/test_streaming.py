@@ -110,36 +110,34 @@ def test_a_batch_cut_off_before_its_commit_is_written_once(spark, scratch):
     assert_rows_equal(spark.read.parquet(os.path.join(out, "ratings")).collect(), [(1, 10, 4.5, 1000)])
 
 
-def test_a_replayed_batch_is_read_once(spark, scratch):
-    root = os.path.join(scratch, "updates")
-    rows = spark.createDataFrame([(1, 2)], "movie_id bigint, n bigint")
-    streaming._write_attempt(rows, root, 0)
-    streaming._write_attempt(rows, root, 0)  # the same batch again, as after a failure
-    streaming._write_attempt(spark.createDataFrame([(3, 4)], "movie_id bigint, n bigint"), root, 1)
-    os.makedirs(os.path.join(root, "batch_id=2", "attempt=unfinished"))  # no commit marker
-    assert len(streaming.committed_attempts(spark, root)) == 2
-    read = streaming._read_batches(spark, root, "movie_id bigint, n bigint, batch_id int")
-    assert sorted((r.movie_id, r.n, r.batch_id) for r in read.collect()) == [(1, 2, 0), (3, 4, 1)]
-
-
-def test_only_the_last_snapshot_and_later_batches_are_read(spark, scratch):
-    schema = "movie_id bigint, n bigint, batch_id int"
-    for batch_id in range(12):
-        rows = spark.createDataFrame([(batch_id % 3, batch_id), (100 + batch_id, 1)], "movie_id bigint, n bigint")
-        streaming._write_attempt(rows.coalesce(1), os.path.join(scratch, "updates"), batch_id)
-        if batch_id % 2:
-            current = streaming.current_values(spark, scratch, "movie_id", schema)
-            assert {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in current.inputFiles()} == {f"batch_id={batch_id}"}
-            values = {r.movie_id: r.n for r in current.collect()}
-            assert values == {b % 3: b for b in range(batch_id + 1)} | {100 + b: 1 for b in range(batch_id + 1)}
-    # Batches that a snapshot holds are not read again: their files may be gone.
-    for path in streaming.committed_attempts(spark, os.path.join(scratch, "updates")).values():
-        for file in os.listdir(path.removeprefix("file:")):
-            if file.endswith(".parquet"):
-                os.truncate(os.path.join(path.removeprefix("file:"), file), 0)
-    rows = spark.createDataFrame([(0, 50)], "movie_id bigint, n bigint")
-    streaming._write_attempt(rows, os.path.join(scratch, "updates"), 12)
-    assert {r.n for r in streaming.current_values(spark, scratch, "movie_id", schema).collect() if r.movie_id == 0} == {50}
+def test_a_batch_cut_off_before_its_commit_is_counted_once(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+    for name, rows in (("a", [(1, 7, 4.0, 10)]), ("b", [(2, 7, 2.0, 11), (3, 8, 5.0, 12)])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, name))
+        streaming.streaming_movie_rating_stats(spark, "", output=out, source=os.path.join(landing, "*"))
+    # As after a stop between updating the state and noting the batch as done.
+    os.remove(os.path.join(out, "checkpoint", "commits", "1"))
+    os.remove(os.path.join(out, "checkpoint", "commits", ".1.crc"))
+    again = streaming.streaming_movie_rating_stats(spark, "", output=out, source=os.path.join(landing, "*"))
+    assert_rows_equal(again.collect(), [(7, 2, 3.0), (8, 1, 5.0)])
+
+
+def test_late_rows_raise_and_withdraw_alerts(spark, scratch):
+    day, base = 86400, 1_600_000_000 - 1_600_000_000 % 86400
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+
+    def arrive(name, days):
+        rows = [(i, 1, None, base + d * day + i) for i, d in enumerate(days)]
+        spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at bigint").coalesce(1).write.parquet(os.path.join(landing, name))
+        alerts = streaming.streaming_rating_bursts(spark, "", output=out, source=os.path.join(landing, "*"))
+        return {((r.day_start - base) // day, r.row_count, r.rows_before) for r in alerts.collect()}
+
+    assert arrive("a", [50] * 3 + [60, 60]) == {(50, 3, 0)}
+    # Late rows: 17 on the day before withdraw an alert and raise one of their own; day 22 lies 28 days before.
+    assert arrive("b", [49] * 17 + [22, 60]) == {(49, 17, 1)}
+    assert {r.row_count for r in streaming.burst_alerts(spark, out, min_count=1, factor=0).collect()} == {1, 3, 17}
+    assert streaming.burst_alerts(spark, os.path.join(scratch, "nothing")).count() == 0
 
 
 def _python_validity(line):
