@@ -6,7 +6,10 @@ executor left behind is never read.
 
 Reading: archives are cut into byte ranges. A task looks for the gzip magic from the start of its
 range, accepts a place only if it inflates to a WARC header, and then reads record after record. It
-owns the records that begin inside its range, so each is read once wherever the cuts fall.
+owns the records that begin inside its range, so each is read once wherever the cuts fall. Records follow
+each other without a gap, so a task also tells whether the bytes after a record are the next one. If not,
+the archive is damaged, or a payload holds another archive and the range began inside it. Both raise an
+error, and no record is skipped or taken from inside a payload.
 
 Files are opened through ``pyarrow.fs``, which knows local paths, HDFS and object stores.
 """
@@ -29,6 +32,8 @@ from cinestat.sources import read_table
 
 MIN_REVISIT_BYTES = 100
 RANGE_BYTES = 16 << 20
+# Tasks for each core of the cluster; a task reads several ranges if there are more.
+TASKS_PER_CORE = 32
 READ_BYTES = 1 << 18
 BATCH_BYTES = 4 << 20
 MAGIC = b"\x1f\x8b\x08"
@@ -129,13 +134,17 @@ def next_record(file, start: int, end: int) -> int | None:
 
 def records_in(file, start: int, end: int) -> Iterator[bytes]:
     """The records that begin in [start, end)."""
-    place = next_record(file, start, end)
-    while place is not None and place < end:
-        found = inflate(file, place)
-        if found is None:
-            raise ValueError(f"the archive ends or breaks inside the record at byte {place}")
+    size = file.size()
+    place = next_record(file, start, end) if start else 0
+    while place is not None and place < size:
+        # Of the first record after the range, the header tells enough.
+        found = inflate(file, place, header_only=place >= end)
+        if found is None or not found[0].startswith(b"WARC/"):
+            raise ValueError(f"no whole record at byte {place}: the archive is damaged there, or byte {start} lies in an archive inside a payload (then read with range_bytes={size})")
+        if place >= end:
+            return
         yield found[0]
-        place = next_record(file, found[1], end)
+        place = found[1]
 
 
 def parse_record(data: bytes) -> tuple:
@@ -152,10 +161,11 @@ def parse_record(data: bytes) -> tuple:
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """All records of ``archives`` (path, bytes) as ``RECORDS``. Empty files hold none."""
+    """All records of ``archives`` (path, bytes) as ``RECORDS``. Empty files hold none; damaged ones raise an error."""
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long")))
     ranges = archives.filter("bytes > 0").select("path", starts.alias("start"))
-    ranges = ranges.repartition(max(1, ranges.count()))
+    most_tasks = TASKS_PER_CORE * archives.sparkSession.sparkContext.defaultParallelism
+    ranges = ranges.repartition(max(1, min(ranges.count(), most_tasks)))
     names = [field.split(" ")[0] for field in RECORDS.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,6 +70,40 @@ def test_every_key_phrase_is_a_notice(spark):
     assert all(expected[r.doc_id] in r.labels.split(",") for r in rows)
 
 
+def test_notices_name_the_right_licence(spark):
+    expected = {
+        "GNU Affero General Public License version 3": "agpl-3.0,gpl",
+        "the GNU Lesser General Public License": "gpl,lgpl",
+        "GNU General Public License as published by the Free Software Foundation; either version 2 of the License": "gpl,gpl-2.0",
+        "Mozilla Public License Version 2.0": "mpl-2.0",
+        "SPDX-License-Identifier: MIT": "mit",
+        "GPLv3": "gpl-3.0",
+        "Distributed under the Boost Software License, Version 1.0": "bsl-1.0",
+        "CC0": "cc0-1.0",
+        "A public library in general needs no license version": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")
+    assert [r.labels for r in licenses.license_report(docs).orderBy("doc_id").collect()] == list(expected.values())
+
+
+def test_licence_index_finds_what_a_plain_search_finds(spark):
+    rng, templates = random.Random(9), licenses.PHRASES + licenses.NOTICES
+    phrases = [licenses.template_words(t.key_phrase) for t in templates]
+    texts = []
+    for _ in range(60):
+        words = []
+        for _ in range(rng.randint(0, 12)):
+            phrase = rng.choice(phrases)
+            words += phrase[: rng.choice((1, 2, len(phrase), len(phrase)))]
+        texts.append(words)
+    rows = licenses.license_report(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id bigint, text string"))
+    for row in rows.collect():
+        words = texts[row.doc_id]
+        places = [(t.label, k) for t, p in zip(templates, phrases) for k in range(len(words)) if words[k : k + len(p)] == p]
+        assert row.labels == ",".join(sorted({label for label, _ in places}))
+        assert row.n_base == sum(label in {t.label for t in licenses.PHRASES} for label, _ in places)
+
+
 def test_bpe_equals_the_tokenizers_library(spark, odd_docs):
     file = bpe.default_tokenizer_file()
     reference, vocabulary = Tokenizer.from_file(file), bpe.read_vocabulary(file)
@@ -201,6 +235,33 @@ def test_archives_round_trip_at_any_cut(spark, scratch):
     assert warc.read_archives(warc.list_archives(spark, f"{scratch}/archives")).count() == len(pages)
 
 
+def test_damaged_archives_raise_an_error(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", f"page {i} " * 300) for i in range(5)], "page_id bigint, url string, html string").coalesce(1)
+    path = warc.write_archives(pages, f"file://{scratch}/archives").first().path.removeprefix("file://")
+    with open(path, "rb") as file:
+        data = file.read()
+    third = [m.start() for m in re.finditer(re.escape(warc.MAGIC), data)][2]
+    # Deliberately corrupted: the start of a record, its middle, and the end of the file.
+    for name, damaged in (("start", data[:third] + b"\0" + data[third + 1 :]), ("middle", data[: third + 60] + b"\xff" * 9 + data[third + 69 :]), ("end", data[:-9])):
+        folder = os.path.join(scratch, name)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "a.warc.gz"), "wb") as file:
+            file.write(damaged)
+        for cut in (50, 1 << 20):
+            with pytest.raises(Exception, match="no whole record at byte"):
+                warc.read_archives(warc.list_archives(spark, folder), range_bytes=cut).count()
+
+
+def test_archived_pages_are_reported(spark, scratch):
+    long = "<p>é</p>" * 20
+    rows = [(3, "u", long), (1, "u", long), (2, "u", "tiny"), (4, "u", "tiny"), (5, None, None)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = {r.page_id: tuple(r)[1:] for r in warc.archive_pages(spark, scratch, f"file://{scratch}/archives").collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = {i: (len((t or "").encode()), digest(t or ""), "response", None) for i, _, t in rows}
+    assert found == expected | {3: (180, digest(long), "revisit", 1)}
+
+
 def test_main_text_by_markup_and_by_neighbour(spark):
     frame = "<header>Site</header><nav><a>Home</a></nav><div>Shared line</div>{}<div class='ad box'>Buy</div><div id=comments>First!</div><footer>&copy; us"
     article = "<article><h1>Title &amp; more</h1><p>One\n two<br>three<p><b>four</b>five<script>x='</p>'</script></article>"
