@@ -12,6 +12,7 @@ Words are runs of digits, letters and non-ASCII characters, with A-Z in lower ca
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -48,23 +49,46 @@ PHRASES = (
     Template("reserved", "all rights reserved", "all rights reserved"),
 )
 
+# Notices as licences ask for them, names in full and in short, and SPDX identifiers.
 NOTICES = (
+    Template("agpl-3.0", "licensed under the gnu affero general public license version 3", "affero general public license"),
+    Template("agpl-3.0", "spdx license identifier agpl 3 0", "license identifier agpl 3 0"),
+    Template("agpl-3.0", "agplv3", "agplv3"),
     Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    Template("apache-2.0", "spdx license identifier apache 2 0", "license identifier apache 2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
+    Template("bsd", "spdx license identifier bsd", "license identifier bsd"),
+    Template("bsl-1.0", "distributed under the boost software license version 1 0", "boost software license"),
+    Template("bsl-1.0", "spdx license identifier bsl 1 0", "license identifier bsl 1 0"),
     Template("cc-by-nc", "licensed under cc by nc", "cc by nc"),
     Template("cc-by-sa", "licensed under cc by sa", "cc by sa"),
-    Template("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
+    Template("cc0-1.0", "released under cc0 1 0 universal", "cc0"),
+    Template("epl-2.0", "made available under the terms of the eclipse public license 2 0", "eclipse public license"),
+    Template("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Template("gpl-2.0", "gnu general public license as published by the free software foundation either version 2 of the license", "gnu general public license as published by the free software foundation either version 2"),
+    Template("gpl-2.0", "spdx license identifier gpl 2 0", "license identifier gpl 2 0"),
+    Template("gpl-2.0", "gplv2", "gplv2"),
+    Template("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    Template("gpl-3.0", "gnu general public license as published by the free software foundation either version 3 of the license", "gnu general public license as published by the free software foundation either version 3"),
+    Template("gpl-3.0", "spdx license identifier gpl 3 0", "license identifier gpl 3 0"),
+    Template("gpl-3.0", "gplv3", "gplv3"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "permission to use copy modify and or distribute this software for any purpose"),
     Template("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
+    Template("lgpl", "spdx license identifier lgpl", "license identifier lgpl"),
     Template("mit", "released under the mit license", "mit license"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
+    Template("mit", "spdx license identifier mit", "license identifier mit"),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2 0"),
+    Template("mpl-2.0", "spdx license identifier mpl 2 0", "license identifier mpl 2 0"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software released into the public domain"),
 )
 
 # Rare words per template in the index.
 RARE_WORDS = 3
 # Templates start at proposal * SPAN + start; a text's words must fit below it.
 SPAN = 1 << 40
+INDEX = "array<struct<words: array<string>, rare: array<struct<at: int, word: string>>, key: array<string>, key_first: int>>"
 
 
 def template_words(text: str) -> list[str]:
@@ -102,40 +126,37 @@ def notices_in(words: Column, templates: tuple[Template, ...] = PHRASES + NOTICE
         for position in positions:
             postings.setdefault(texts[number][position], []).append((number, position))
 
-    def proposals(word: Column, at: Column) -> Column:
-        """Templates with ``word`` among their rare ones, as number * SPAN + (start + SPAN / 2)."""
-        found = None
-        for rare_word, places in postings.items():
-            codes = F.array(*(F.lit(number * SPAN + SPAN // 2 - position) + at for number, position in places))
-            found = F.when(word == rare_word, codes) if found is None else found.when(word == rare_word, codes)
-        return found
-
-    def equal_words(number: int, start: Column, positions) -> Column:
-        """How many of the template's words at ``positions`` stand in the text."""
-        total = F.lit(0)
-        for position in positions:
-            here = F.get(words, start + position) == texts[number][position]
-            total = total + F.when(here, 1).otherwise(0)
-        return total
+    # Codes are number * SPAN + (start + SPAN / 2); here for a rare word at place 0 of the text.
+    codes = {word: [n * SPAN + SPAN // 2 - position for n, position in places] for word, places in postings.items()}
+    codes_of = F.from_json(F.lit(json.dumps(codes)), "map<string, array<bigint>>")
+
+    def entry(number: int) -> dict:
+        first, length = key_phrase_place(templates[number])
+        marks = [{"at": position, "word": texts[number][position]} for position in rare[number]]
+        return {"words": texts[number], "rare": marks, "key": texts[number][first : first + length], "key_first": first}
+
+    entries = F.from_json(F.lit(json.dumps([entry(number) for number in range(len(templates))])), INDEX)
 
     def verified(code: Column) -> Column:
-        number, start = F.shiftright(code, 40), (code.bitwiseAND(F.lit(SPAN - 1)) - SPAN // 2).cast("int")
-        result = None
-        for i, template in enumerate(templates):
-            first, length = key_phrase_place(template)
-            agree = equal_words(i, start, rare[i]) * 2 > len(rare[i])
-            phrase = equal_words(i, start, range(first, first + length)) == length
-            share = equal_words(i, start, range(len(texts[i]))) / len(texts[i])
-            notice = F.when(agree & phrase, F.struct(number.cast("int").alias("template"), start.alias("start"), share.alias("share")))
-            result = F.when(number == i, notice) if result is None else result.when(number == i, notice)
-        return result
-
-    # One lookup for the many words that are in no posting list, a chain of tests for the rest.
+        number, start = F.shiftright(code, 40).cast("int"), (code.bitwiseAND(F.lit(SPAN - 1)) - SPAN // 2).cast("int")
+
+        def compare(template: Column) -> Column:
+            in_place = F.filter(template["rare"], lambda mark: F.get(words, start + mark["at"]) == mark["word"])
+            agree = F.size(in_place) * 2 > F.size(template["rare"])
+            key_start = start + template["key_first"]
+            phrase = F.when(key_start >= 0, F.slice(words, key_start + 1, F.size(template["key"])) == template["key"])
+            equal = F.filter(F.transform(template["words"], lambda word, at: F.get(words, start + at) == word), lambda same: same)
+            share = F.size(equal) / F.size(template["words"])
+            return F.when(agree & phrase, F.struct(number.alias("template"), start.alias("start"), share.alias("share")))
+
+        return let(F.get(entries, number), compare)
+
+    # Most words are in no posting list.
     hits = F.filter(
         F.transform(words, lambda word, at: F.when(word.isin(*postings), F.struct(word.alias("word"), at.cast("long").alias("at")))),
         lambda hit: hit.isNotNull(),
     )
-    codes = F.array_distinct(F.flatten(F.transform(hits, lambda hit: proposals(hit["word"], hit["at"]))))
+    codes = F.array_distinct(F.flatten(F.transform(hits, lambda hit: F.transform(F.element_at(codes_of, hit["word"]), lambda code: code + hit["at"]))))
     return F.filter(F.transform(codes, verified), lambda notice: notice.isNotNull())
 
 
