@@ -25,12 +25,18 @@ SITE_RULES = (
     ("net/fr/", "block"),
 )
 
-STRICT_TERMS = ("adult-x", "camgirls", "casino", "escorts", "free-bets", "hentai", "porn", "pornhub", "sportsbet", "viagra", "xvideos", "xxx")
+# Words that hardly occur in the URLs of other pages.
+STRICT_TERMS = (
+    "bukkake", "camgirls", "casino", "cialis", "escorts", "hentai", "keygen", "milf", "porn", "porno", "pornhub", "sportsbook",
+    "viagra", "warez", "xhamster", "xnxx", "xvideos", "xxx",
+)
 
+# Words of adult, gambling, drug, loan and piracy sites that other pages use too.
 SOFT_TERMS = {
-    "ads": 1, "adult": 1, "bet": 1, "bets": 1, "bonus": 1, "cams": 1, "cheap": 1, "dating": 1,
-    "farm": 1, "free": 1, "jackpot": 1, "loan": 1, "nude": 1, "pills": 1, "poker": 1, "sex": 1,
-    "slots": 1, "spam": 1, "track": 1, "win": 1,
+    "adult": 1, "bet": 1, "bets": 1, "betting": 1, "blackjack": 1, "bonus": 1, "cams": 1, "cheap": 1, "crack": 1, "dating": 1,
+    "erotic": 1, "escort": 1, "free": 1, "hookup": 1, "jackpot": 1, "loan": 1, "loans": 1, "lottery": 1, "nude": 1, "nudes": 1,
+    "payday": 1, "pharmacy": 1, "pills": 1, "poker": 1, "replica": 1, "roulette": 1, "serial": 1, "sex": 1, "sexy": 1, "slots": 1,
+    "spam": 1, "torrent": 1, "webcam": 1,
 }
 SOFT_LIMIT = 2
 
@@ -82,17 +88,19 @@ def unwanted_terms(strict=STRICT_TERMS, soft=SOFT_TERMS, limit=SOFT_LIMIT):
     return rejected
 
 
-def judge_urls(pages: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, strict=STRICT_TERMS, soft=SOFT_TERMS, limit: int = SOFT_LIMIT) -> DataFrame:
     """Verdict on every row of ``pages``: the longest site rule's, else the vocabulary's.
 
-    ``host`` and ``path`` are empty for a NULL ``url`` or one without ``://``; such a URL is allowed
-    unless its terms reject it. Only ``page_id`` and ``url`` are read.
+    The vocabulary is the ``strict`` terms, and the ``soft`` ones with their weights and ``limit``; all in lower
+    case. ``host`` and ``path`` are empty for a NULL ``url`` or one without ``://``; such a URL is allowed
+    unless its terms reject it. Repeated rows are judged one by one; an empty table gives no rows. Only
+    ``page_id`` and ``url`` are read.
     """
     verdicts = dict(SITE_RULES)
     by_rule = F.lit(None).cast("string")
     for rule, verdict in verdicts.items():
         by_rule = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(by_rule)
-    judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), unwanted_terms()(F.col("url").cast("string")).alias("unwanted"))
+    judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), unwanted_terms(strict, soft, limit)(F.col("url").cast("string")).alias("unwanted"))
     by_terms = F.when(F.col("unwanted"), F.lit("block")).otherwise(F.lit("allow"))
     return (
         judged.withColumn("rule", matching_rule(F.col("host"), F.col("path")))
