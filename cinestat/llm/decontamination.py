@@ -6,8 +6,8 @@ sides, again and again, until no run of a seed's length is left. Runs are compar
 Karp-Rabin hashes. The tiles of an item together tell how much of it the document holds, in
 whatever order its parts stand.
 
-Texts never leave their partition. The benchmark is broadcast in blocks of at most ``BLOCK_ITEMS``
-items; a larger one is compared block by block.
+Texts never leave their partition. The benchmark is broadcast in blocks of at most ``BLOCK_BYTES``
+bytes, or one longer item; a larger one is compared block by block.
 
 Words are runs of digits, letters and non-ASCII characters, in lower case.
 """
@@ -28,7 +28,7 @@ from cinestat.sources import read_table
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.5
-BLOCK_ITEMS = 20_000
+BLOCK_BYTES = 16 << 20
 
 LEAKS = "array<struct<item_id: bigint, tiles: int, longest_tile: int, covered_words: int, item_words: int>>"
 
@@ -155,9 +155,12 @@ def leaks_of(text: Column, benchmark: DataFrame) -> Column:
     """
     items = benchmark.select("item_id", F.lower("text").alias("text")).filter("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     blocks: list[list[tuple[int, str]]] = [[]]
+    size = 0
     for item in items.orderBy("item_id", "text").toLocalIterator():
-        if len(blocks[-1]) == BLOCK_ITEMS:
+        size += len(item.text.encode())
+        if size > BLOCK_BYTES and blocks[-1]:
             blocks.append([])
+            size = len(item.text.encode())
         blocks[-1].append(tuple(item))
     return F.concat(*(leak_finder(block)(F.lower(text_or_empty(text))) for block in blocks))
 
