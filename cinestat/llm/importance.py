@@ -127,7 +127,8 @@ def resample(
     """
     gains = bucket_gains(bucket_counts(docs, longest_run), bucket_counts(target, longest_run))
     weighed = weigh_documents(docs, gains, longest_run)
-    scored = weighed.withColumn("score", F.col("weight") + gumbel_noise(F.col("doc_id"), seed))
+    # Written once: ordering reads it twice.
+    scored = materialize(weighed.withColumn("score", F.col("weight") + gumbel_noise(F.col("doc_id"), seed)))
     able = (F.col("n_words") >= min_words) & F.col("doc_id").isNotNull()
     ordered = scored.withColumn("able", able).orderBy(F.desc("able"), F.desc("score"), "doc_id")
     placed = materialize(ordered.withColumn("place", F.monotonically_increasing_id()))
