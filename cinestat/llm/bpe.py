@@ -37,9 +37,9 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 INNER_SPACE = re.compile(r" (?:\s|\Z)")
 SHORT_WORD = 64
 # Encoded words a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 # Bytes of text that are encoded together.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 NO_RANK = (1 << 31) - 1
 
 
