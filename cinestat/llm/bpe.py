@@ -37,9 +37,9 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 INNER_SPACE = re.compile(r" (?:\s|\Z)")
 SHORT_WORD = 64
 # Encoded words a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 500_000
 # Bytes of text that are encoded together.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 NO_RANK = (1 << 31) - 1
 
 
@@ -174,8 +174,8 @@ def merge_long(word: bytes, vocabulary: Vocabulary) -> list[int]:
 class Codec:
     """Encodes texts to ids, packed as little-endian unsigned 32-bit integers, and back."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, remembered_words: int = REMEMBERED_WORDS):
+        self.vocabulary, self.remembered_words = vocabulary, remembered_words
         self.words = regex.compile(WORD_PATTERN)
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, longest_first))) if longest_first else None
@@ -186,7 +186,7 @@ class Codec:
     def learn(self, texts: list[str]) -> None:
         """Encode all new short words of ``texts`` together, for ``encode`` to find them."""
         for memory in (self.remembered, self.remembered_runs):
-            if len(memory) >= REMEMBERED_WORDS:
+            if len(memory) >= self.remembered_words:
                 memory.clear()
         new_runs = {run for text in texts for run in text.split(" ")} - self.remembered_runs.keys()
         runs = {run: self.words.findall(" " + run) for run in new_runs if len(run) < SHORT_WORD}
@@ -236,13 +236,16 @@ class Codec:
         return b"".join(map(self.vocabulary.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, keep_ids: bool = True, remembered_words: int = REMEMBERED_WORDS, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Encode every whole text of ``docs`` and decode the ids again.
 
     Returns ``doc_id``, ``n_tokens`` and the SHA-256 digests ``ids_sha256`` (over ids as little-endian
     unsigned 32-bit integers) and ``decoded_sha256`` (over the decoded text in UTF-8), and with
     ``keep_ids`` the ids themselves in that form (``ids``). NULL text counts as empty and has no
-    tokens. Only ``doc_id`` and ``text`` are read; repeated rows stay repeated.
+    tokens. Only ``doc_id`` and ``text`` are read; repeated rows stay repeated. Fewer ``remembered_words``
+    and ``batch_bytes`` take less memory and more time; the result is the same.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer_file))
@@ -252,7 +255,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True
     types = [id_type, "bigint", "string", "string", *["binary"] * keep_ids]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(vocabulary.value)
+        codec = Codec(vocabulary.value, remembered_words)
 
         def row(text: str) -> tuple:
             ids = codec.encode(text)
@@ -261,7 +264,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True
             return len(ids) // 4, *digests, *[ids] * keep_ids
 
         for batch in batches:
-            for first, texts in text_chunks(batch.column(1), BATCH_BYTES):
+            for first, texts in text_chunks(batch.column(1), batch_bytes):
                 texts = texts.to_pylist()
                 codec.learn(texts)
                 columns = [pa.array(column) for column in zip(*map(row, texts))]

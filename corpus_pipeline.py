@@ -36,7 +36,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with digests of the ids and of the text they decode to."""
-    return bpe.encode_documents(docs, bpe.default_tokenizer_file())
+    # Executors still hold memory of the stages before, so this one takes less.
+    return bpe.encode_documents(docs, bpe.default_tokenizer_file(), remembered_words=150_000, batch_bytes=1 << 20)
 
 
 STAGES = [
