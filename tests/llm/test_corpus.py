@@ -12,7 +12,9 @@ import re
 import struct
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinestat.llm import bpe, decontamination, licenses, main_text, near_duplicates, quality_model, quality_rules, sharding, urls, warc
@@ -202,6 +204,32 @@ def test_shards_are_gapless_and_grow_only_into_the_new_one(spark, odd_docs):
     assert max(map(len, slots.values())) < 2 * min(map(len, slots.values()))
 
 
+def test_every_new_shard_takes_rows_only_into_itself(spark):
+    counts = range(1, 40)
+    placed = [sharding.shard_of(F.col("id"), sharding.even_tree(n), n).alias(f"of_{n}") for n in counts]
+    rows = []
+    for first in range(0, len(placed), 8):
+        rows.append(spark.range(4000).select("id", *placed[first : first + 8]).orderBy("id").toPandas().drop(columns="id"))
+    shards = pd.concat(rows, axis=1)
+    for n in counts:
+        sizes = shards[f"of_{n}"].value_counts()
+        assert set(sizes.index) == set(range(n))
+        # Six standard deviations around equal sizes.
+        assert (sizes - 4000 / n).abs().max() < 6 * (4000 / n) ** 0.5
+        if n > 1:
+            moved = shards[f"of_{n}"] != shards[f"of_{n - 1}"]
+            assert (shards[f"of_{n}"][moved] == n - 1).all()
+
+
+def test_a_heavier_shard_moves_rows_only_into_its_subtree(spark):
+    tree = sharding.even_tree(24)
+    tree[1][2][0] = 3.0
+    rows = spark.range(20000).select(sharding.shard_of(F.col("id"), sharding.even_tree(24)), sharding.shard_of(F.col("id"), tree)).collect()
+    assert all(new == old or new >= 12 for old, new in rows)
+    assert all(new == old or new >= 20 for old, new in rows if old >= 12)
+    assert 2.5 < Counter(new for _, new in rows)[20] / (20000 / 26) < 3.5
+
+
 def test_url_rules_and_terms(spark):
     cases = {
         "https://WWW.example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
