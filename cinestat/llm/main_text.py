@@ -1,27 +1,27 @@
-"""The article text of web pages, by markup and by comparison with pages of near URLs.
+"""The article text of web pages, by comparison with pages of near URLs and by markup.
 
 Pages of a site share their frame. The lines outside of the article are aligned with those of the page
 that shares the longest folder path, by their longest common subsequence, and shared ones are deleted.
 If they are most of the page, the two may be copies, and more pages decide. Menus and adverts that
-change from page to page are told by their markup. An element that says it is the article is never cut,
-since copies of a page share their article too.
+change from page to page are left over by this and told by their markup. An element that says it is the
+article is never cut, since copies of a page share their article too.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, LongType
 
 from cinestat.llm.urls import url_host, url_path
 from cinestat.operators.aggregates import best_per_group
-from cinestat.operators.joins import broadcast_if_small
 from cinestat.session import materialize
 from cinestat.sources import read_table
 
@@ -35,10 +35,10 @@ FRAME_WORDS = {
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
 
-# Pages that a folder offers for comparison, and that a page is compared with at most.
+# Pages that a page is compared with at most. All pages of a folder are equally near, so a few stand for them.
 NEIGHBOURS = 4
-# Reference pages whose lines are sent to every task; with more, they are joined by shuffles.
-MAX_BROADCAST_FRAMES = 20_000
+# Bytes of the folders' lines that are sent to every task; if there are more, pages and folders are shuffled.
+MAX_BROADCAST_BYTES = 32 << 20
 
 # Text is WRAPPED if only a form, or a longer name with such a word ("content-sidebar-wrap"), makes it a
 # frame. CLOSED is the inside of frame tags, where no article begins.
@@ -120,13 +120,13 @@ def page_lines(html: str) -> list[tuple[str, str]]:
     ]
 
 
-def shared_lines(lines: list[str], others: list[str]) -> set[int]:
+def shared_lines(lines: list[Hashable], others: list[Hashable]) -> set[int]:
     """Places in ``lines`` of their longest common subsequence with ``others``.
 
     Each row of the usual table is one large number, with a bit per line of ``others`` that is 0
     where the length of the subsequence grows.
     """
-    places: dict[str, int] = {}
+    places: dict[Hashable, int] = {}
     for i, line in enumerate(others):
         places[line] = places.get(line, 0) | 1 << i
     full = (1 << len(others)) - 1
@@ -148,91 +148,120 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
-def article_text(html: str, neighbours: list[list[str]]) -> str:
-    """The article's blocks and those outside of frame elements that are no lines of the first neighbour.
+def line_digest(line: str) -> int:
+    """64 bits that stand for ``line`` in comparisons."""
+    return int.from_bytes(hashlib.blake2b(line.encode(), digest_size=8).digest(), "little", signed=True)
 
-    Without an article, a neighbour with most of the text outside of frame elements may be a copy. Then
-    only lines that at least two and most of the ``neighbours`` have are deleted. If nothing is left, they
-    stay.
+
+def split_page(html: str, neighbours: list[list[int]]) -> tuple[list[str], int, int]:
+    """The article's lines, the number of lines that neighbours share, and that of lines cut by markup alone.
+
+    ``neighbours`` holds the digests of lines outside of the article, the nearest page first. Without an
+    article, a neighbour with most of the text outside of frame elements may be a copy. Then only lines that
+    at least two and most of the ``neighbours`` have are deleted. If nothing is left, they stay.
     """
     lines = page_lines(html)
-    size = sum(len(text) for part, text in lines if part == OPEN)
     outside = [i for i, (part, _) in enumerate(lines) if part != ARTICLE]
-    shared_with = lambda other: {outside[k] for k in shared_lines([lines[i][1] for i in outside], other)}
-    shared = shared_with(neighbours[0]) if size and neighbours else set()
-    marked = any(part == ARTICLE for part, _ in lines)
-    if not marked and 2 * sum(len(lines[i][1]) for i in shared if lines[i][0] == OPEN) > size:
+    digests = [line_digest(lines[i][1]) for i in outside] if neighbours else []
+    shared_with = lambda other: {outside[k] for k in shared_lines(digests, other)}
+    shared = shared_with(neighbours[0]) if neighbours else set()
+    open_text = lambda places: sum(len(lines[i][1]) for i in places if lines[i][0] == OPEN)
+    if len(outside) == len(lines) and 2 * open_text(shared) > open_text(outside):
         votes = Counter(shared)
         for other in neighbours[1:]:
             votes.update(shared_with(other))
         shared = {i for i, n in votes.items() if n > max(1, len(neighbours) / 2)}
-    kept = [text for i, (part, text) in enumerate(lines) if part == ARTICLE or part == OPEN and i not in shared]
-    return "\n".join(kept or [text for part, text in lines if part == OPEN])
+    kept = [i for i, (part, _) in enumerate(lines) if part == ARTICLE or part == OPEN and i not in shared]
+    if not kept:
+        kept = [i for i in outside if lines[i][0] == OPEN]
+        shared -= set(kept)
+    return [lines[i][1] for i in kept], len(shared), len(lines) - len(kept) - len(shared)
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def lines_outside_article(html: pa.Array) -> pa.Array:
-    return pa.array([[text for part, text in page_lines(h) if part != ARTICLE] for h in html.to_pylist()], pa.list_(pa.string()))
+def article_text(html: str, neighbours: list[list[int]]) -> str:
+    return "\n".join(split_page(html, neighbours)[0])
 
 
-@F.arrow_udf(IntegerType())
-def comparable(html: pa.Array) -> pa.Array:
-    """2 for pages with lines that only a comparison can judge, 1 for others with lines outside of the article, else 0."""
-    parts = ({part for part, _ in page_lines(h)} for h in html.to_pylist())
-    return pa.array([2 if OPEN in p else 1 if FRAME in p else 0 for p in parts], pa.int32())
+@F.arrow_udf(ArrayType(LongType()))
+def digests_outside_article(html: pa.Array) -> pa.Array:
+    return pa.array([[line_digest(text) for part, text in page_lines(h) if part != ARTICLE] for h in html.to_pylist()], pa.list_(pa.int64()))
 
 
-def pair_by_url(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``html`` and ``neighbours``: for pages that need a comparison, the lines
-    outside of the article of up to ``NEIGHBOURS`` pages with other URLs, the nearest first.
+def folder_steps(url: Column) -> Column:
+    """The host and the folders of ``url``, without the page's own name."""
+    steps = F.split(F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", "")), "/+")
+    return F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(1)))
 
-    Each folder, with all below it, offers a few URLs, by hash, out of the pages that have such lines. A
-    page takes those of its own folder, then of the folders above, up to the host.
+
+def nearest_pages(pages: DataFrame) -> DataFrame:
+    """``near``, for every ``folder`` that holds pages: ``url`` and ``lines`` of the pages nearest to it.
+
+    Pages come from the folder itself, with all below it, then from the folders above, up to the host.
+    There is one more than ``NEIGHBOURS``, as a page is no neighbour of its own. Of rows that repeat a
+    URL, that with the smallest ``page_id`` counts. ``pages`` has ``folder``, ``key``, ``page_id`` and ``html``.
     """
+    by_hash = [F.xxhash64("other"), F.col("other")]
+    lines = pages.select("folder", F.col("key").alias("other"), "page_id", digests_outside_article("html").alias("lines"))
+    lines = lines.where("folder is not null and size(lines) > 0")
+    lines = lines.groupBy("folder", "other").agg(F.min(F.struct("page_id", "lines"))["lines"].alias("lines"))
+    own = materialize(best_per_group(lines, ["folder"], by_hash, NEIGHBOURS + 1))
+
+    steps = F.split("folder", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.concat_ws("/", F.slice(steps, 1, n)))
+    offers = best_per_group(own.select(F.explode(above).alias("above"), "other", "lines"), ["above"], by_hash, NEIGHBOURS + 1)
+    around = own.select("folder").distinct().select("folder", F.posexplode(above).alias("depth", "above")).join(offers, "above")
+    around = around.groupBy("folder", "other").agg(F.max("depth").alias("depth"), F.first("lines").alias("lines"))
+    nearest = best_per_group(around, ["folder"], [F.desc("depth"), *by_hash], NEIGHBOURS + 1)
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("depth")).alias("up"), F.xxhash64("other").alias("hash"), F.col("other").alias("url"), "lines")))
+    return nearest.groupBy("folder").agg(ranked.alias("near")).select("folder", F.transform("near", lambda n: F.struct(n["url"], n["lines"])).alias("near"))
+
+
+def pair_by_url(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url``, ``html`` and ``near``, the pages nearest to its folder, for every row of ``pages``."""
     url = F.col("url").cast("string")
-    keyed = pages.select("page_id", "url", url.alias("key"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    places = materialize(keyed.groupBy("key").agg(F.max(comparable("html")).alias("kind")).where("kind > 0 and key is not null"))
-    if places.where("kind = 2").isEmpty():
-        return keyed.select("page_id", "url", "html", F.lit(None).cast("array<array<string>>").alias("neighbours"))
-
-    steps = F.split(F.concat(F.coalesce(url_host(F.col("key")), F.lit("")), F.regexp_replace(url_path(F.col("key")), "/+$", "")), "/+")
-    above = F.transform(F.sequence(F.lit(1), F.greatest(F.size(steps) - 1, F.lit(1))), lambda n: F.concat_ws("/", F.slice(steps, 1, n)))
-    inside = places.select("key", "kind", F.posexplode(above).alias("depth", "folder"))
-    hashed = F.xxhash64("key")
-    offers = best_per_group(inside, ["folder"], [hashed, F.col("key")], NEIGHBOURS).select("folder", F.col("key").alias("other"))
-    offers, _ = broadcast_if_small(offers)
-    offered = (
-        inside.where("kind = 2")
-        .join(offers, "folder")
-        .where("other != key")
-        .groupBy("key", "other")
-        .agg(F.min(F.struct(-F.col("depth"), F.xxhash64("other"))).alias("order"))
+    keyed = pages.select(
+        "page_id",
+        "url",
+        url.alias("key"),
+        F.when(url.isNotNull(), F.concat_ws("/", folder_steps(url))).alias("folder"),
+        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
     )
-    nearest = F.slice(F.array_sort(F.collect_list(F.struct("order", "other"))), 1, NEIGHBOURS)
-    chosen = materialize(offered.groupBy("key").agg(nearest.alias("near")).select("key", F.posexplode("near.other").alias("place", "other")))
-
-    wanted, _ = broadcast_if_small(chosen.select(F.col("other").alias("key")).distinct())
-    lines = keyed.join(wanted, "key", "left_semi").select("key", "page_id", lines_outside_article("html").alias("lines")).where(F.size("lines") > 0)
-    lines = lines.groupBy(F.col("key").alias("other")).agg(F.min(F.struct("page_id", "lines"))["lines"].alias("lines"))
-    frames, _ = broadcast_if_small(materialize(lines), MAX_BROADCAST_FRAMES)
-    near = chosen.join(frames, "other").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "lines")))["lines"].alias("neighbours"))
-    return keyed.join(near, "key", "left").select("page_id", "url", "html", "neighbours")
+    near = materialize(nearest_pages(keyed))
+    line_bytes = F.aggregate("near", F.lit(0).cast("long"), lambda total, n: total + F.octet_length(n["url"]) + 8 * F.size(n["lines"]))
+    total = near.agg(F.sum(line_bytes + F.octet_length("folder"))).first()[0] or 0
+    near = F.broadcast(near) if total <= MAX_BROADCAST_BYTES else near.hint("merge")
+    return keyed.join(near, "folder", "left").select("page_id", "url", "key", "html", "near")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages``.
+    """``page_id``, ``url``, ``text``, ``n_chars``, ``n_shared_lines`` and ``n_marked_lines`` for every row of ``pages``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by line breaks. NULL html, or a page without an article, gives an empty text.
+    joined by line breaks. ``n_shared_lines`` were cut since a page of a near URL has them too, and
+    ``n_marked_lines`` by markup alone. NULL html, or a page without an article, gives an empty text. A page
+    with a NULL URL is judged by markup alone. Repeated rows each give a row, and no pages give no rows.
+    Only ``page_id``, ``url`` and ``html`` are read.
     """
 
-    @F.arrow_udf("string")
-    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for html, neighbours in batches:
-            yield pa.array([article_text(a.as_py(), b.as_py() or []) for a, b in zip(html, neighbours)], pa.string())
-
-    texts = pair_by_url(pages).select("page_id", "url", extract("html", "neighbours").alias("text"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    @F.arrow_udf("text string, shared long, marked long")
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for html, keys, near in batches:
+            rows = []
+            for page, key, others in zip(html, keys, near):
+                neighbours = [other["lines"] for other in others.as_py() or [] if other["url"] != key.as_py()]
+                lines, shared, marked = split_page(page.as_py(), neighbours[:NEIGHBOURS])
+                rows.append({"text": "\n".join(lines), "shared": shared, "marked": marked})
+            yield pa.array(rows, pa.struct({"text": pa.string(), "shared": pa.int64(), "marked": pa.int64()}))
+
+    found = pair_by_url(pages).select("page_id", "url", extract("html", "key", "near").alias("found"))
+    return found.select(
+        "page_id",
+        "url",
+        "found.text",
+        F.length("found.text").cast("long").alias("n_chars"),
+        F.col("found.shared").alias("n_shared_lines"),
+        F.col("found.marked").alias("n_marked_lines"),
+    )
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -345,6 +345,29 @@ def test_frames_are_told_by_the_nearest_pages_with_text(spark):
     assert all(texts[f"http://b.org/x/{i}"] == f"{story}\nVersion {i}" for i in (1, 2))
 
 
+def test_lines_are_cut_by_comparison_first_and_by_markup_next(spark):
+    page = "<nav><p>Home</p><p>{}</p></nav><article>Text {}</article><footer>Imprint</footer>".format
+    rows = [(i, f"http://a.org/x/{i}?q", page(f"Offer {i}", i), 1) for i in range(9)]
+    # A repeated row, an address seen with two pages, no address, a page alone on its host, and empty pages.
+    rows += [rows[0], (9, "http://a.org/x/0?q", page("Other", 9), 1), (10, None, page("Home", 10), 1), (11, "http://b.org", page("Home", 11), 1)]
+    rows += [(12, "", "", 1), (None, "http://a.org/x/", None, 1)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, folder int").withColumn("lines", F.lit("x"))
+    found = main_text.extract_main_text(pages).collect()
+    expected = [(i, f"Text {i}", 2, 1) for i in [*range(10), 0]] + [(10, "Text 10", 0, 3), (11, "Text 11", 0, 3), (12, "", 0, 0)]
+    key = lambda row: (row[0] is None, row)
+    assert sorted(((r.page_id, r.text, r.n_shared_lines, r.n_marked_lines) for r in found), key=key) == [*sorted(expected), (None, "", 0, 0)]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_nearest_pages_can_be_joined_by_a_shuffle(spark, monkeypatch):
+    rows = [(i, f"http://a.org/{i % 3}/{i}", f"<p>Menu {i % 3}</p><p>Text {i}, which is longer</p>") for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    broadcast = main_text.extract_main_text(pages).collect()
+    monkeypatch.setattr(main_text, "MAX_BROADCAST_BYTES", 0)
+    assert sorted(main_text.extract_main_text(pages).collect()) == sorted(broadcast)
+    assert {r.text for r in broadcast} == {f"Text {i}, which is longer" for i in range(30)}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(8)
     for _ in range(200):
