@@ -198,12 +198,13 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
 
     Pages come from the folder itself, with all below it, then from the folders above, up to the host.
     There is one more than ``NEIGHBOURS``, as a page is no neighbour of its own. Of rows that repeat a
-    URL, that with the smallest ``page_id`` counts. ``pages`` has ``folder``, ``key``, ``page_id`` and ``html``.
+    URL, the one with lines and the smallest ``page_id`` counts. ``pages`` has ``folder``, ``key``, ``page_id`` and ``html``.
     """
     by_hash = [F.xxhash64("other"), F.col("other")]
     lines = pages.select("folder", F.col("key").alias("other"), "page_id", digests_outside_article("html").alias("lines"))
-    lines = lines.where("folder is not null and size(lines) > 0")
-    lines = lines.groupBy("folder", "other").agg(F.min(F.struct("page_id", "lines"))["lines"].alias("lines"))
+    # Empty pages leave after the grouping: a filter before it would parse every page once more.
+    worth = F.struct((F.size("lines") == 0).alias("empty"), "page_id", "lines")
+    lines = lines.where("folder is not null").groupBy("folder", "other").agg(F.min(worth)["lines"].alias("lines")).where("size(lines) > 0")
     own = materialize(best_per_group(lines, ["folder"], by_hash, NEIGHBOURS + 1))
 
     steps = F.split("folder", "/")
