@@ -7,6 +7,9 @@ counts once the template's other rare words stand at their relative positions to
 phrase stands there word for word; so each place with a key phrase counts. The rest of the template
 only adds to the score. Everything happens inside the row, so nothing is shuffled.
 
+Whole licence texts are found through the rare words of the whole text. They are often edited, so a rare
+word or key phrase may stand up to ``SLACK`` words away from its place, and other words may differ.
+
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
 """
 
@@ -21,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestat.llm import license_texts
 from cinestat.llm.expressions import let, text_or_empty
 from cinestat.sources import read_table
 
@@ -91,6 +95,12 @@ SPAN = 1 << 40
 INDEX = "array<struct<words: array<string>, rare: array<struct<at: int, word: string>>, key: array<string>, key_first: int>>"
 
 
+# Rare words per whole licence text; over half of them must stand near their places.
+RARE_WORDS_IN_TEXT = 10
+SLACK = 16
+TEXT_INDEX = "array<struct<label: string, rare: array<struct<at: int, size: int, phrase: string>>, keys: array<struct<at: int, size: int, phrase: string>>>>"
+
+
 def template_words(text: str) -> list[str]:
     return [word for word in re.split(SEPARATORS, text.lower()) if word]
 
@@ -117,6 +127,20 @@ def rare_positions(templates: tuple[Template, ...]) -> list[list[int]]:
     return found
 
 
+def proposals(words: Column, codes: dict[str, list[int]]) -> Column:
+    """Codes of the templates and starts that the rare words in an array of words propose.
+
+    ``codes`` holds, for every rare word, the codes that it would propose at place 0.
+    """
+    codes_of = F.from_json(F.lit(json.dumps(codes)), "map<string, array<bigint>>")
+    # Most words are in no posting list.
+    hits = F.filter(
+        F.transform(words, lambda word, at: F.when(word.isin(*codes), F.struct(word.alias("word"), at.cast("long").alias("at")))),
+        lambda hit: hit.isNotNull(),
+    )
+    return F.array_distinct(F.flatten(F.transform(hits, lambda hit: F.transform(F.element_at(codes_of, hit["word"]), lambda code: code + hit["at"]))))
+
+
 def notices_in(words: Column, templates: tuple[Template, ...] = PHRASES + NOTICES) -> Column:
     """Notices in an array of words: array of (template number, first word, share of words equal)."""
     texts = [template_words(t.text) for t in templates]
@@ -128,7 +152,6 @@ def notices_in(words: Column, templates: tuple[Template, ...] = PHRASES + NOTICE
 
     # Codes are number * SPAN + (start + SPAN / 2); here for a rare word at place 0 of the text.
     codes = {word: [n * SPAN + SPAN // 2 - position for n, position in places] for word, places in postings.items()}
-    codes_of = F.from_json(F.lit(json.dumps(codes)), "map<string, array<bigint>>")
 
     def entry(number: int) -> dict:
         first, length = key_phrase_place(templates[number])
@@ -151,13 +174,54 @@ def notices_in(words: Column, templates: tuple[Template, ...] = PHRASES + NOTICE
 
         return let(F.get(entries, number), compare)
 
-    # Most words are in no posting list.
-    hits = F.filter(
-        F.transform(words, lambda word, at: F.when(word.isin(*postings), F.struct(word.alias("word"), at.cast("long").alias("at")))),
-        lambda hit: hit.isNotNull(),
-    )
-    codes = F.array_distinct(F.flatten(F.transform(hits, lambda hit: F.transform(F.element_at(codes_of, hit["word"]), lambda code: code + hit["at"]))))
-    return F.filter(F.transform(codes, verified), lambda notice: notice.isNotNull())
+    return F.filter(F.transform(proposals(words, codes), verified), lambda notice: notice.isNotNull())
+
+
+def text_index(texts: dict[str, str], key_phrases: dict[str, tuple[str, ...]]) -> list[dict]:
+    """Label, rarest words and key phrases of each text, with their positions.
+
+    The text is cut into ``RARE_WORDS_IN_TEXT`` equal parts. Each gives its rarest word over all ``texts``, the
+    longest of several, out of the words that stand only once in the text.
+    """
+    words_of = {label: template_words(text) for label, text in texts.items()}
+    in_texts = Counter(word for words in words_of.values() for word in set(words))
+    index = []
+    for label, words in words_of.items():
+        once = [(i * RARE_WORDS_IN_TEXT // len(words), word) for i, word in enumerate(words) if words.count(word) == 1]
+        parts = [[word for part, word in once if part == k] for k in range(RARE_WORDS_IN_TEXT)]
+        rare = [min(part, key=lambda word: (in_texts[word], -len(word), word)) for part in parts if part]
+        place = lambda phrase: key_phrase_place(Template(label, texts[label], phrase))
+        marks = lambda phrases: [dict(zip(("at", "size", "phrase"), (*place(phrase), phrase))) for phrase in phrases]
+        index.append({"label": label, "rare": marks(rare), "keys": marks(key_phrases[label])})
+    return index
+
+
+def whole_texts_in(words: Column, texts: dict[str, str] = license_texts.TEXTS, key_phrases=license_texts.KEY_PHRASES) -> Column:
+    """Labels of the licences whose whole text stands in an array of words, edited or not."""
+    index = text_index(texts, key_phrases)
+    codes: dict[str, list[int]] = {}
+    for number, entry in enumerate(index):
+        for mark in entry["rare"]:
+            codes.setdefault(mark["phrase"], []).append(number * SPAN + SPAN // 2 - mark["at"])
+    entries = F.from_json(F.lit(json.dumps(index)), TEXT_INDEX)
+
+    def verified(code: Column) -> Column:
+        number, start = F.shiftright(code, 40).cast("int"), (code.bitwiseAND(F.lit(SPAN - 1)) - SPAN // 2).cast("int")
+
+        def stands(mark: Column) -> Column:
+            first = F.greatest(start + mark["at"] - SLACK, F.lit(0))
+            length = F.greatest(start + mark["at"] + mark["size"] + SLACK - first, F.lit(0))
+            around = F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, length), " "), F.lit(" "))
+            return around.contains(F.concat(F.lit(" "), mark["phrase"], F.lit(" ")))
+
+        def compare(entry: Column) -> Column:
+            agree = F.size(F.filter(entry["rare"], stands)) * 2 > F.size(entry["rare"])
+            return F.when(agree & F.forall(entry["keys"], stands), entry["label"])
+
+        return let(F.get(entries, number), compare)
+
+    labels = F.transform(proposals(words, codes), verified)
+    return F.array_sort(F.array_distinct(F.filter(labels, lambda label: label.isNotNull())))
 
 
 def license_report(docs: DataFrame) -> DataFrame:
@@ -166,18 +230,18 @@ def license_report(docs: DataFrame) -> DataFrame:
     ``n_words`` and ``n_base`` count words and places of ``PHRASES``; ``first_word`` and
     ``last_word`` are the smallest and largest start of those places (NULL without any);
     ``base_labels`` and ``labels`` are sorted, comma-joined labels (empty without any) of the
-    phrases and of all templates; ``score`` is the largest share of a template's words found in
+    phrases and of all templates and whole texts; ``whole_texts`` are the labels of the latter; ``score`` is the largest share of a template's words found in
     place, 0 without a notice. NULL text counts as empty. Only ``doc_id`` and ``text`` are read.
     """
     templates = PHRASES + NOTICES
     labels = F.array(*(F.lit(t.label) for t in templates))
 
-    def joined(notices: Column) -> Column:
+    def joined(notices: Column, more: Column = F.array().cast("array<string>")) -> Column:
         names = F.transform(notices, lambda n: F.get(labels, n["template"]))
-        return F.array_join(F.array_sort(F.array_distinct(names)), ",")
+        return F.array_join(F.array_sort(F.array_union(names, more)), ",")
 
     def report(words: Column) -> Column:
-        def of(notices: Column) -> Column:
+        def of(notices: Column, whole: Column) -> Column:
             return let(
                 F.filter(notices, lambda n: n["template"] < len(PHRASES)),
                 lambda base: F.struct(
@@ -186,12 +250,13 @@ def license_report(docs: DataFrame) -> DataFrame:
                     F.array_min(base["start"]).cast("long").alias("first_word"),
                     F.array_max(base["start"]).cast("long").alias("last_word"),
                     joined(base).alias("base_labels"),
-                    joined(notices).alias("labels"),
+                    joined(notices, whole).alias("labels"),
                     F.coalesce(F.array_max(notices["share"]), F.lit(0.0)).alias("score"),
+                    F.array_join(whole, ",").alias("whole_texts"),
                 ),
             )
 
-        return let(notices_in(words, templates), of)
+        return let(notices_in(words, templates), lambda notices: let(whole_texts_in(words), lambda whole: of(notices, whole)))
 
     words = F.array_remove(F.split(F.lower(text_or_empty(F.col("text"))), SEPARATORS), "")
     return docs.select("doc_id", let(words, report).alias("report")).select("doc_id", "report.*")

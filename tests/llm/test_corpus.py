@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinestat.llm import bpe, decontamination, licenses, main_text, near_duplicates, quality_model, quality_rules, sharding, urls, warc
+from cinestat.llm import bpe, decontamination, license_texts, licenses, main_text, near_duplicates, quality_model, quality_rules, sharding, urls, warc
 
 ODD_TEXTS = [None, "", " ", "one", "\n\n", "a b\tc\r\nd", "é ñ 日本語 🙂", "x" * 3000, "same words again " * 400, "Ä€ <|endoftext|> don't", "All Rights  Reserved. CC-BY"]
 
@@ -106,6 +106,23 @@ def test_licence_index_finds_what_a_plain_search_finds(spark):
         assert row.n_base == sum(label in {t.label for t in licenses.PHRASES} for label, _ in places)
 
 
+def test_whole_licence_texts_are_told_apart_when_edited(spark):
+    texts, rng, rows = license_texts.TEXTS, random.Random(4), []
+    for label, text in texts.items():
+        words = text.split()
+        keys = {word for phrase in license_texts.KEY_PHRASES[label] for word in phrase.split()}
+        # Made-up edits: a tenth of the words outside of key phrases replaced, and a longer holder's name.
+        edited = [w if set(licenses.template_words(w)) <= keys or rng.random() > 0.1 else "changed" for w in words]
+        half = words[: len(words) // 2]
+        rows += [(text, label), (f"{' '.join(prose(1))} {text} {' '.join(prose(2))}", label), (" ".join(edited), label), (" ".join(half), "")]
+    holder = texts["bsd-3-clause"].replace("the copyright holder nor", "the Example Institute of Technology nor")
+    rows += [(holder, "bsd-3-clause"), (texts["mit"] + texts["zlib"] + texts["mit"], "mit,zlib"), (" ".join(sorted(texts["mit"].split())), ""), (None, "")]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id bigint, text string")
+    found = licenses.license_report(docs).orderBy("doc_id").collect()
+    assert [r.whole_texts for r in found] == [label for _, label in rows]
+    assert all(set(filter(None, r.whole_texts.split(","))) <= set(r.labels.split(",")) for r in found)
+
+
 def test_bpe_equals_the_tokenizers_library(spark, odd_docs):
     file = bpe.default_tokenizer_file()
     reference, vocabulary = Tokenizer.from_file(file), bpe.read_vocabulary(file)
