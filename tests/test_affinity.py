@@ -63,3 +63,11 @@ def test_cube_counts_exactly_and_estimates_raters(spark, dataset):
     for key, (count, mean, raters) in exact.items():
         assert found[key][0] == count and found[key][1] == pytest.approx(mean)
         assert abs(found[key][2] - raters) <= (1 if raters < 20 else 0.05 * raters)
+
+
+def test_rank_settles_in_few_steps(spark, small_dir, monkeypatch):
+    stored, real = [], affinity.store
+    monkeypatch.setattr(affinity, "store", lambda df: stored.append(df) or real(df))
+    found = affinity.movie_rank_by_raters(spark, small_dir).collect()
+    assert len(stored) <= 16
+    assert sum(r.score for r in found) == pytest.approx(1, rel=0.01)
