@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinestat.plans import common, ratings
+from cinestat.plans import common, ratings, timelines
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 
@@ -17,3 +17,8 @@ def many_ratings(spark, monkeypatch):
 
 def test_current_ratings_take_more_tasks_for_more_rows(many_ratings):
     assert ratings.latest_ratings(many_ratings).rdd.getNumPartitions() == 40
+
+
+def test_year_end_ratings_take_more_tasks_for_more_rows(many_ratings):
+    plan = timelines.year_end_ratings(many_ratings)._jdf.queryExecution().toString()
+    assert "40), REPARTITION_BY_NUM" in plan
