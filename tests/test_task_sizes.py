@@ -22,3 +22,16 @@ def test_current_ratings_take_more_tasks_for_more_rows(many_ratings):
 def test_year_end_ratings_take_more_tasks_for_more_rows(many_ratings):
     plan = timelines.year_end_ratings(many_ratings)._jdf.queryExecution().toString()
     assert "40), REPARTITION_BY_NUM" in plan
+
+
+def recorded(monkeypatch, module, name):
+    """The frames that ``module`` hands to its function ``name``."""
+    frames, real = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda df: frames.append(df) or real(df))
+    return frames
+
+
+def test_sittings_deal_ratings_by_day_once(many_ratings, monkeypatch):
+    stored = recorded(monkeypatch, timelines, "store")
+    timelines.sessions(many_ratings, 1800)
+    assert stored[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
