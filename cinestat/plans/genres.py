@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinestat.operators.aggregates import best_per_group
 from cinestat.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
-from cinestat.plans.common import distinct_tags, one_row_per_movie, tables
+from cinestat.plans.common import distinct_tags, one_row_per_movie, spread, tables
 from cinestat.session import materialize
 
 
@@ -157,20 +157,19 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rater, the tag they rated most (non-NULL ratings; ties by tag text), with the
     count and their mean rating on it.
 
-    Ratings are first reduced per (user, movie), which spreads the heaviest user over many keys;
-    the (user, tag) totals then combine map-side, and the best tag per user is pre-limited per
-    partition before its shuffle.
+    Most users have few ratings of a tag, so (user, tag) totals would hardly combine before their
+    shuffle; rows are dealt to tasks of bounded size instead, and the heaviest user is spread over
+    its tags. The best tag per user is pre-limited per partition before its shuffle.
     """
     ratings, genres = tables(spark, data_dir, "ratings", "movie_genres")
-    per_pair = ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
-        F.count("rating").alias("rated"), F.sum("rating").alias("total")
-    )
-    # A plain distinct leaves the join its own shuffles, so Spark can split a hot movie's ratings.
-    tags = genres.where(F.col("movie_genre").isNotNull()).select("movie_id", "movie_genre").distinct()
+    rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
+    # A plain distinct leaves the join its own shuffles, so Spark can split a hot movie's ratings. They
+    # pass by a hash table of the tags, so that no task has to sort them.
+    tags = genres.where(F.col("movie_genre").isNotNull()).select("movie_id", "movie_genre").distinct().hint("shuffle_hash")
     per_tag = (
-        per_pair.join(tags, "movie_id")
+        spread(rated.join(tags, "movie_id"), "user_id", "movie_genre", size=2 * ratings.count())
         .groupBy("user_id", "movie_genre")
-        .agg(F.sum("rated").alias("rating_count"), F.sum("total").alias("total"))
+        .agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("total"))
     )
     best = best_per_group(per_tag, ["user_id"], [F.desc("rating_count"), F.asc("movie_genre")])
     return best.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinestat.plans import common, ratings, timelines
+from cinestat.plans import common, genres, ratings, timelines
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 
@@ -35,3 +35,10 @@ def test_sittings_deal_ratings_by_day_once(many_ratings, monkeypatch):
     stored = recorded(monkeypatch, timelines, "store")
     timelines.sessions(many_ratings, 1800)
     assert stored[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_genre_totals_of_users_take_more_tasks_for_more_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 200)
+    plan = genres.user_genre_affinity(spark, small_dir)._jdf.queryExecution().toString()
+    tasks = -(-2 * spark.read.parquet(f"{small_dir}/ratings.parquet").count() // 200)
+    assert f"{tasks}), REPARTITION_BY_NUM" in plan
