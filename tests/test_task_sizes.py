@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinestat.plans import common, genres, ratings, timelines
+from cinestat.plans import common, genres, ratings, timelines, upkeep
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 
@@ -42,3 +42,10 @@ def test_genre_totals_of_users_take_more_tasks_for_more_rows(spark, small_dir, m
     plan = genres.user_genre_affinity(spark, small_dir)._jdf.queryExecution().toString()
     tasks = -(-2 * spark.read.parquet(f"{small_dir}/ratings.parquet").count() // 200)
     assert f"{tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_cleaning_takes_more_tasks_for_more_ratings(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 200)
+    flagged = recorded(monkeypatch, upkeep, "materialize")
+    upkeep.clean_film_data(spark, small_dir)
+    assert "REPARTITION_BY_NUM" in flagged[-1]._jdf.queryExecution().toString()
