@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinestat.plans import common, genres, ratings, timelines, upkeep
+from cinestat.plans import common, deliveries, genres, ratings, timelines, upkeep
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 
@@ -49,3 +49,10 @@ def test_cleaning_takes_more_tasks_for_more_ratings(spark, small_dir, monkeypatc
     flagged = recorded(monkeypatch, upkeep, "materialize")
     upkeep.clean_film_data(spark, small_dir)
     assert "REPARTITION_BY_NUM" in flagged[-1]._jdf.queryExecution().toString()
+
+
+def test_publishing_takes_more_tasks_for_more_ratings(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 200)
+    current = recorded(monkeypatch, deliveries, "materialize")
+    deliveries.publish_research_ratings(spark, small_dir)
+    assert "REPARTITION_BY_NUM" in current[0]._jdf.queryExecution().toString()
