@@ -71,3 +71,14 @@ def test_rank_settles_in_few_steps(spark, small_dir, monkeypatch):
     found = affinity.movie_rank_by_raters(spark, small_dir).collect()
     assert len(stored) <= 16
     assert sum(r.score for r in found) == pytest.approx(1, rel=0.01)
+
+
+def test_pairs_are_counted_in_slices_of_bounded_size(spark, monkeypatch):
+    # Made-up ratings: everybody rated a part of 24 movies.
+    rows = spark.createDataFrame([(u, m, 1.0 + (u + m) % 5, 0) for u in range(30) for m in range(24) if (u * m) % 3], SCHEMA)
+    whole = affinity.movie_pairs_in_common(rows, 4).collect()
+    slices, real = [], affinity.pairs_in_heads
+    monkeypatch.setattr(affinity, "PAIRS_AT_ONCE", 800)
+    monkeypatch.setattr(affinity, "pairs_in_heads", lambda *args: slices.append(args[2]) or real(*args))
+    assert whole and sorted(affinity.movie_pairs_in_common(rows, 4).collect()) == sorted(whole)
+    assert 1 < len(slices) < 8 and slices == list(range(len(slices)))
