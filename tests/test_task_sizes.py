@@ -56,3 +56,10 @@ def test_publishing_takes_more_tasks_for_more_ratings(spark, small_dir, monkeypa
     current = recorded(monkeypatch, deliveries, "materialize")
     deliveries.publish_research_ratings(spark, small_dir)
     assert "REPARTITION_BY_NUM" in current[0]._jdf.queryExecution().toString()
+
+
+def test_publishing_never_sorts_all_ratings_of_a_movie_in_one_task(spark, small_dir, monkeypatch):
+    kept = recorded(monkeypatch, deliveries, "materialize")
+    deliveries.dense_part(ratings.latest_ratings(spark.read.parquet(f"{small_dir}/ratings.parquet")), 10)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in kept]
+    assert len(plans) > 1 and all("ShuffledHashJoin" in p and "Sort" not in p for p in plans)
